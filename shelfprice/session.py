@@ -57,6 +57,27 @@ def new_output_root(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The reliable checkpoint folder, from ``spark.checkpoint.dir`` or the context."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    Used where one intermediate feeds many branches of a job (parsed pages,
+    validated candidates).  The rows go to the cluster's shared checkpoint
+    folder, so a lost executor does not force recomputing the parse; without
+    a configured folder the frame is only persisted.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = REFERENCE_BROADCAST_ROWS) -> DataFrame:
     """Broadcast a reference table only after checking its row count is bounded.
 
