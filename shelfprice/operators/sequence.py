@@ -6,6 +6,8 @@ range-partitioned on (group, order) first, so a hot group is cut into
 contiguous chunks spread over many tasks.  Each chunk is numbered locally; a
 small per-chunk summary then supplies the row offset and the last row of the
 preceding chunk, which fixes positions and predecessors across chunk borders.
+The numbered chunks are checkpointed once, so the summary and the rows it is
+joined back to always agree on the chunk boundaries.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def sequence_within(
     df: DataFrame,
@@ -46,6 +50,9 @@ def sequence_within(
     local = chunked.withColumn("_pos", F.row_number().over(local_w))
     for name in previous:
         local = local.withColumn(f"_prev_{name}", F.lag(name).over(local_w))
+    # Range bounds come from sampling, so every use of the chunked rows must
+    # see the same chunks: write them once before the summary is joined back.
+    local = materialize(local)
 
     last_cols = [F.col(name) for name in previous]
     aggs = [F.count(F.lit(1)).alias("_n")]

@@ -109,7 +109,7 @@ def web_crawl(landed: DataFrame, wanted: Sequence[str] = WP.WANTED_CATEGORIES, m
                      .withColumn("error_type", F.lit(SCHEMA_ERROR)))
         .withColumn("source", F.lit("web"))
     )
-    return parsed, selected, walked, errors, robots
+    return parsed, selected, walked, errors, robots, structural
 
 
 def web_cards(parsed: DataFrame, walked: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def web_cards(parsed: DataFrame, walked: DataFrame) -> DataFrame:
 def extract_web(landed: DataFrame, wanted: Sequence[str] = WP.WANTED_CATEGORIES, max_pages: int = 3,
                 agent: str = WP.CRAWLER_AGENT) -> Extraction:
     web = landed.filter(F.col("source") == "web")
-    parsed, _, walked, errors, _ = web_crawl(web, wanted, max_pages, agent)
+    parsed, _, walked, errors, _, _ = web_crawl(web, wanted, max_pages, agent)
     batches = _batches(web, "fetched_at", errors.select("source_run_id", "error_type", "error"))
     broken = errors.select("source_run_id")
     cards = web_cards(parsed, walked).join(broken, ["source_run_id"], "left_anti")
@@ -230,7 +230,8 @@ def gate_outcomes(full: DataFrame, max_reject_ratio: float, min_rows: int, as_of
         "severity", "status", "observed_value", "threshold", ts(as_of).alias("checked_at"))
 
 
-def source_run_rows(batches: DataFrame, full: DataFrame, as_of: str, max_reject_ratio: float) -> DataFrame:
+def source_run_rows(batches: DataFrame, full: DataFrame, as_of: str, max_reject_ratio: float,
+                    source_mode: str = "replay") -> DataFrame:
     """One attempt row per batch: status, counts and error."""
     counts = full.select("source_run_id", "rows_extracted", "rows_valid", "rows_loaded", "rows_duplicate",
                          "rows_rejected", "admitted", "reject_ratio")
@@ -243,7 +244,7 @@ def source_run_rows(batches: DataFrame, full: DataFrame, as_of: str, max_reject_
                         F.col("rows_extracted").cast("string"), F.lit(" rows extracted"))
     finished = ts(as_of)
     return df.select(
-        "source_run_id", "pipeline_run_id", "source",
+        "source_run_id", "pipeline_run_id", "source", F.lit(source_mode).alias("source_mode"),
         F.when(broken | blocked, "failed").otherwise("success").alias("status"),
         *[F.when(broken, zero).otherwise(F.coalesce(c, zero)).cast("bigint").alias(c)
           for c in ("rows_extracted", "rows_valid", "rows_rejected")],
@@ -254,6 +255,7 @@ def source_run_rows(batches: DataFrame, full: DataFrame, as_of: str, max_reject_
         F.col("batch_at").alias("started_at"),
         finished.alias("finished_at"),
         seconds_between(finished, F.col("batch_at")).alias("duration_seconds"),
+        F.lit(None).cast("bigint").alias("http_requests"),
     )
 
 

@@ -43,12 +43,19 @@ def build_session(master: str | None = None, app_name: str = "shelfprice",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder, as named in ``spark.checkpoint.dir``.
+
+    Only a local-mode session without the setting gets a fresh folder of its
+    own; on a cluster the setting is required.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        import tempfile
+        path = tempfile.mkdtemp(prefix="shelfprice-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
@@ -58,11 +65,10 @@ def new_output_root(spark: SparkSession, job: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The reliable checkpoint folder, from ``spark.checkpoint.dir`` or the context."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if path and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+    """The reliable checkpoint folder, set on the context from the session setting if needed."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def read_dataset_csv(spark: SparkSession, root: str, deliveries: DataFrame,
         .option("header", False).option("multiLine", True).option("escape", '"')
         .option("quote", '"').option("nullValue", _NULL_MARK).option("emptyValue", "")
         .option("mode", "PERMISSIVE").option("encoding", "UTF-8")
-        .csv(root.rstrip("/") + "/**/*.csv" if "*" not in root else root)
+        .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+        .csv(root)
     )
     prefix = re.escape(root.rstrip("/")) + "/(.*)$"
     cells = F.array(*[F.col(f"c{i}") for i in range(max_columns)])

@@ -15,14 +15,18 @@ from ..operators import warehouse as W
 from ..plans.facts import MONTH, with_month
 
 
-def stream_price_facts(spark: SparkSession, raw_path: str, mapping: DataFrame, rates: DataFrame,
-                       fact_path: str, checkpoint: str, max_files_per_trigger: int | None = None):
-    """Start the stream and return the running query (``availableNow`` trigger)."""
-    schema = spark.read.parquet(raw_path).schema
-    reader = spark.readStream.schema(schema)
+def stream_price_facts(spark: SparkSession, raw_dir: str, mapping: DataFrame, rates: DataFrame,
+                       fact_path: str, checkpoint: str, file_glob: str = "*.parquet",
+                       max_files_per_trigger: int | None = None):
+    """Start the stream over the raw files in ``raw_dir`` matching ``file_glob``.
+
+    Returns the running query (``availableNow`` trigger).
+    """
+    schema = spark.read.option("pathGlobFilter", file_glob).parquet(raw_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(raw_path)
+    stream = reader.parquet(raw_dir)
     mapping = mapping.select("source", "source_category", "canonical_category").dropDuplicates(
         ["source", "source_category"]).persist()
     rates = rates.select("currency", "usd_rate").dropDuplicates(["currency"]).persist()

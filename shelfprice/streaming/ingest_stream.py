@@ -27,7 +27,6 @@ def _append_partitioned(df: DataFrame, path: str, cols: list[str]) -> None:
 def _stored_hashes(spark: SparkSession, base_raw: DataFrame, root: str) -> DataFrame:
     hashes = base_raw.select("record_hash")
     try:
-        mine = spark.read.parquet(f"{root}/raw_observations").select("record_hash")
         runs = spark.read.parquet(f"{root}/source_runs")
         mine = spark.read.parquet(f"{root}/raw_observations").join(
             runs.select("source_run_id"), ["source_run_id"], "left_semi").select("record_hash")
@@ -52,16 +51,20 @@ def _batch_writer(spark: SparkSession, base_raw: DataFrame, root: str, as_of: st
     return write
 
 
-def stream_ingest(spark: SparkSession, landed_path: str, feed_path: str, base_raw: DataFrame, root: str,
-                  checkpoint: str, as_of: str, max_files_per_trigger: int | None = None) -> list:
-    """Start one query per input (pages, feed rows); returns the queries."""
+def stream_ingest(spark: SparkSession, input_dir: str, base_raw: DataFrame, root: str, checkpoint: str,
+                  as_of: str, pages_glob: str = "landed*.parquet", feed_glob: str = "feed_rows*.parquet",
+                  max_files_per_trigger: int | None = None) -> list:
+    """Run one query per input (saved pages, feed rows) until the input is drained.
+
+    Both inputs are files in ``input_dir`` told apart by their name patterns.
+    """
     queries = []
-    for path, sources, feed in ((landed_path, ("api", "web"), False), (feed_path, ("dataset",), True)):
-        schema = spark.read.parquet(path).schema
-        reader = spark.readStream.schema(schema)
+    for glob, sources, feed in ((pages_glob, ("api", "web"), False), (feed_glob, ("dataset",), True)):
+        schema = spark.read.option("pathGlobFilter", glob).parquet(input_dir).schema
+        reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(path)
+        stream = reader.parquet(input_dir)
         name = "feed" if feed else "pages"
         q = (stream.writeStream.foreachBatch(_batch_writer(spark, base_raw, root, as_of, sources, feed))
              .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
