@@ -152,9 +152,9 @@ def exact_mean(total: Column, count: Column) -> Column:
 
 
 def hours_between(later: Column, earlier: Column) -> Column:
-    """Exact elapsed hours as a decimal."""
-    micros = (F.unix_micros(later) - F.unix_micros(earlier)).cast("decimal(38,0)")
-    return micros / F.lit(3_600_000_000).cast("decimal(38,0)")
+    """Elapsed hours as a decimal with 20 places, so later rounding is not a double rounding."""
+    micros = (F.unix_micros(later) - F.unix_micros(earlier)).cast("decimal(30,12)")
+    return micros / F.lit(3_600_000_000).cast("decimal(11,0)")
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
