@@ -2,8 +2,8 @@
 
 Each constant states one table the way a warehouse SQL model would, over
 views named like the stored tables (raw_observations, source_catalog,
-category_mapping, currency_rates).  They are written for DuckDB with its
-time zone set to UTC; tests run them side by side with the DataFrame jobs.
+category_mapping, currency_rates).  They are written for DuckDB, with calendar
+dates taken in UTC; tests run them side by side with the DataFrame jobs.
 Exact decimal means and medians are computed in whole cents so that no
 floating point enters the rounding.
 """
@@ -51,7 +51,7 @@ SELECT
   CAST(ROUND(s.price * fx.usd_rate, 2) AS DECIMAL(18, 2)) AS price_usd,
   s.availability, COALESCE(s.availability IN ('in_stock', 'low_stock'), false) AS is_available,
   s.rating, s.stock_quantity, s.discount_pct, s.product_url, s.observed_at,
-  CAST(s.observed_at AS DATE) AS observed_date, s.loaded_at, s.source_run_id, s.pipeline_run_id
+  CAST(timezone('UTC', s.observed_at) AS DATE) AS observed_date, s.loaded_at, s.source_run_id, s.pipeline_run_id
 FROM staged s
 LEFT JOIN canon c ON c.source = s.source AND c.source_category = s.source_category
 LEFT JOIN fx ON fx.currency = s.currency
