@@ -90,7 +90,9 @@ def read_dataset_csv(spark: SparkSession, root: str, deliveries: DataFrame,
                             F.filter("_hdr", lambda x: x.isNotNull()).alias("_header"))
     body = rows.join(headers, ["file_name"], "inner").filter(F.col("_id") != F.col("_first"))
     n = F.size("_header")
-    payload = F.map_from_arrays(F.col("_header"), F.slice(F.col("_cells"), 1, n))
+    # Blank cells (and cells a short record lacks) read as '' rather than NULL.
+    cells_text = F.transform(F.slice(F.col("_cells"), 1, n), lambda x: F.coalesce(x, F.lit("")))
+    payload = F.map_from_arrays(F.col("_header"), cells_text)
     spid = F.try_element_at(payload, F.lit("source_product_id"))
     seq = (F.col("_id") - F.col("_first") + 1).cast("bigint")
     recs = body.select("file_name", seq.alias("record_seq"), payload.alias("_payload"), spid.alias("_spid"))
