@@ -257,11 +257,16 @@ def run_check_suite(spark: SparkSession, tables: Mapping[str, DataFrame], as_of:
 
 
 def suite_tables(t, as_of: str) -> dict[str, DataFrame]:
-    """All tables the default rules read, derived lazily from the stored tables."""
+    """All tables the default rules read, derived from the stored tables.
+
+    The conformed observations feed most of the other tables, so they are
+    computed once and checkpointed; everything else stays lazy.
+    """
+    from ..session import materialize
     from . import runs as R
     from . import warehouse as W
     staged = W.stage_observations(t.raw_observations)
-    conformed = W.conform_observations(staged, t.category_mapping, t.currency_rates)
+    conformed = materialize(W.conform_observations(staged, t.category_mapping, t.currency_rates))
     fact = W.rebuild_price_facts(conformed)
     dsrc = W.dim_source(t.source_catalog, conformed)
     dprod = W.dim_product(conformed)
