@@ -70,7 +70,12 @@ def sequence_within(
         stats = stats.withColumn("_prev_last", F.lag("_last").over(chunk_w))
 
     keep = ["_offset"] + (["_total"] if count_col else []) + (["_prev_last"] if previous else [])
-    out = local.join(stats.select(*group, "_chunk", *keep), [*group, "_chunk"], "inner")
+    # Null-safe on the group keys, so rows of a NULL group keep their numbers.
+    keyed = stats.select(*[F.col(g).alias(f"_key{i}") for i, g in enumerate(group)],
+                         F.col("_chunk").alias("_key_chunk"), *keep)
+    cond = [local[g].eqNullSafe(keyed[f"_key{i}"]) for i, g in enumerate(group)]
+    out = local.join(keyed, [*cond, local["_chunk"] == keyed["_key_chunk"]], "inner").drop(
+        *[f"_key{i}" for i in range(len(group))], "_key_chunk")
     out = out.withColumn(position_col, (F.col("_pos") + F.col("_offset")).cast("bigint"))
     for name in previous:
         out = out.withColumn(
