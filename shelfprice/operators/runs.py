@@ -26,7 +26,9 @@ def _event_key() -> Column:
 
 def current_runs(run_events: DataFrame, alert_log: DataFrame) -> DataFrame:
     """Current state of every run, folded from its events in (event_at, event_id) order."""
-    events = run_events.dropDuplicates()
+    # Copies of an event carry the same (event_at, event_id) key and content, so
+    # every pick below is the same with or without them: no dedup shuffle.
+    events = run_events
     creating = F.col("action").isin("start", "ensure")
     created = events.groupBy("run_id").agg(
         F.min_by(F.struct("pipeline", "trigger", "event_at", "event_id"),
