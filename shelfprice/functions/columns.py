@@ -158,9 +158,9 @@ def hours_between(later: Column, earlier: Column) -> Column:
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """Elapsed seconds truncated to milliseconds, as decimal(12,3)."""
-    millis = F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1000))
-    return (millis.cast("decimal(20,0)") / F.lit(1000)).cast("decimal(12,3)")
+    """Elapsed seconds rounded half away from zero to milliseconds, as decimal(12,3)."""
+    micros = (F.unix_micros(later) - F.unix_micros(earlier)).cast("decimal(20,0)")
+    return F.round(micros / F.lit(1_000_000).cast("decimal(7,0)"), 3).cast("decimal(12,3)")
 
 
 def ts(value: str) -> Column:

@@ -98,3 +98,11 @@ def test_seconds_and_hours_between(spark):
     ).first()
     assert row["s"] == Decimal("5400.123")
     assert row["h"] == Decimal("1.50003429333333333333")
+
+
+def test_seconds_between_rounds_half_away_from_zero(spark):
+    df = spark.createDataFrame([("2026-01-01 00:00:00", "2026-01-01 00:05:18.730834"),
+                                ("2026-01-01 00:00:01.0005", "2026-01-01 00:00:00")], "a string, b string")
+    got = [r["s"] for r in df.select(
+        FN.seconds_between(F.col("b").cast("timestamp"), F.col("a").cast("timestamp")).alias("s")).collect()]
+    assert got == [Decimal("318.731"), Decimal("-1.001")]
