@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from .labelled import labelled_sample
 from .storage import schema_with, unused_name
-from .text import Chunk, chunks, doc_index
+from .text import Chunk, chunks
 
 SAMPLE_PER_LANGUAGE = 2_000
 TABLE_BITS = 18
-PASSES = 8
+PASSES = 6
+MINOR = 0.01  # a document whose other languages all have less than this share is of one language
 PENALTY = 1.0
 UNDETERMINED = "und"
 LANGUAGE_TYPE = "struct<name:string,share:double,all:array<string>>"
@@ -41,6 +42,21 @@ def _trigrams(chunk: Chunk) -> np.ndarray:
     return (code * np.uint32(2654435761)) >> np.uint32(32 - TABLE_BITS)
 
 
+def _fit_shares(chance: np.ndarray, first: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expectation-maximisation from ``share``: each document's proportions and log-likelihood, less a constant.
+
+    ``chance`` has a row for each word and ``first`` each document's first row.
+    """
+    length = np.diff(np.append(first, len(chance)))
+    share = share.astype(np.float32)
+    for _ in range(PASSES):
+        part = chance * np.repeat(share, length, axis=0)
+        part /= np.maximum(part.sum(1), 1e-30)[:, None]
+        share = np.add.reduceat(part, first) / length[:, None].astype(np.float32)
+    whole = np.einsum("ij,ij->i", chance, np.repeat(share, length, axis=0))
+    return share, np.add.reduceat(np.log(np.maximum(whole, 1e-30), dtype=np.float64), first)
+
+
 @dataclass
 class LanguageModel:
     """Languages and the log-likelihood of each trigram in each of them."""
@@ -60,30 +76,26 @@ class LanguageModel:
         np.cumsum(self.likelihood[_trigrams(chunk)], axis=0, out=sums[1:])
         words = sums[ends] - sums[starts]
         best = words.max(1)
-        chance = np.exp(words - best[:, None])
+        chance = np.exp(words - best[:, None]).astype(np.float32)
         first, length = bounds[:-1][filled], count[filled]
-        doc = np.repeat(np.arange(len(filled)), length)
-
-        def expect(share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """Proportions and log-likelihood (less a constant) after a few passes from ``share``."""
-            for _ in range(PASSES):
-                part = chance * share[doc]
-                whole = part.sum(1)
-                share = np.add.reduceat(part / np.maximum(whole, 1e-300)[:, None], first) / length[:, None]
-            whole = (chance * share[doc]).sum(1)
-            return share, np.add.reduceat(np.log(np.maximum(whole, 1e-300)), first)
-
-        full, _ = expect(np.full((len(filled), len(self.languages)), 1 / len(self.languages)))
+        full, _ = _fit_shares(chance, first, np.full((len(filled), len(self.languages)), 1 / len(self.languages)))
         order = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
-        chosen, score = expect((order == 0).astype(float))
-        for size in range(2, len(self.languages) + 1):
-            wider = np.where(order < size, full + 1e-6, 0)
-            share, likelihood = expect(wider / wider.sum(1)[:, None])
-            likelihood = likelihood - PENALTY * (size - 1) * np.log(length + 1)
-            better = likelihood > score
-            if not better.any():
-                break
-            chosen[better], score[better] = share[better], likelihood[better]
+        chosen = (order == 0).astype(np.float32)
+        mixed = np.flatnonzero(np.sum(full >= MINOR, axis=1) > 1)
+        if len(mixed):
+            inside = np.repeat(np.isin(np.arange(len(filled)), mixed), length)
+            chance, length, full, order = chance[inside], length[mixed], full[mixed], order[mixed]
+            first = np.cumsum(length) - length
+            best_share, score = _fit_shares(chance, first, (order == 0).astype(np.float32))
+            for size in range(2, len(self.languages) + 1):
+                wider = np.where(order < size, full + 1e-6, 0)
+                share, likelihood = _fit_shares(chance, first, wider / wider.sum(1)[:, None])
+                likelihood = likelihood - PENALTY * (size - 1) * np.log(length + 1)
+                better = likelihood > score
+                if not better.any():
+                    break
+                best_share[better], score[better] = share[better], likelihood[better]
+            chosen[mixed] = best_share
         shares[filled] = chosen
         return shares
 
