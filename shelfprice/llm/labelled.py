@@ -1,13 +1,28 @@
-"""Bounded training samples of labelled documents, and logistic calibration."""
+"""Bounded training samples, and logistic calibration."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def draw(*columns: Column | str, seed: int = 0) -> Column:
+    """A number from 0 to 1 that depends on the columns' values and the seed alone."""
+    return F.pmod(F.xxhash64(*columns, F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+
+
+def hashed_sample(table: DataFrame, rows: int, total: int, *columns: str, seed: int = 0) -> DataFrame:
+    """``rows`` of the ``total`` rows of ``table``, chosen by the hash of ``columns``.
+
+    About twice as many are drawn first, so the final sort stays small however
+    large the table is.
+    """
+    chance = draw(*columns, seed=seed)
+    return table.filter(chance < 2 * rows / max(1, total)).orderBy(chance, *columns).limit(rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, text: str = "text",
                     key: str = "doc_id", seed: int = 0) -> pa.Table:
     """``text`` and ``label`` of at most ``per_label`` documents of each label, as an Arrow table.
@@ -17,10 +32,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, text: st
     Rows without id, label or text are left out, and of repeated labels the
     largest counts.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("sample_key", F.lit(seed)), "sample_key")
-    chosen = (labels.select(F.col(key).alias("sample_key"), "label").dropna()
-              .groupBy("sample_key").agg(F.max("label").alias("label"))
-              .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label).drop("place"))
+    known = (labels.select(F.col(key).alias("sample_key"), "label").dropna()
+             .groupBy("sample_key").agg(F.max("label").alias("label")))
+    chance = draw("sample_key", seed=seed)
+    wanted = F.lit(False)
+    for row in known.groupBy("label").count().collect():  # one row per label
+        wanted |= (F.col("label") == row["label"]) & (chance < 2 * per_label / row["count"])
+    order = Window.partitionBy("label").orderBy(chance, "sample_key")
+    chosen = (known.filter(wanted).withColumn("place", F.row_number().over(order))
+              .filter(F.col("place") <= per_label).drop("place"))
     rows = docs.select(F.col(key).alias("sample_key"), F.col(text).cast("string").alias("text")).dropna()
     # At most per_label rows of each label, so the documents aren't shuffled.
     found = rows.join(F.broadcast(chosen), "sample_key").dropDuplicates(["sample_key"]).orderBy("sample_key")

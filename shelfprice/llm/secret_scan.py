@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .labelled import fit_logistic
+from .labelled import draw, fit_logistic
 from .storage import schema_with
 
 SAMPLE_DOCUMENTS = 20_000
@@ -120,8 +120,7 @@ def learn_secrets(docs: DataFrame, text: str = "text", documents: int = SAMPLE_D
     share = documents / max(1, docs.count())
     sample = docs.select(F.col(text).cast("string").alias("text"))
     if share < 1:
-        draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-        sample = sample.filter(draw < share)
+        sample = sample.filter(draw("text", seed=seed) < share)
 
     def findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

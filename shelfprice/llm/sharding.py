@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .labelled import draw
 
 RANGES_PER_SHARD = 8
 SAMPLE_PER_RANGE = 60
@@ -25,9 +26,8 @@ ROWS_PER_PART = 50_000
 def _splitters(records: DataFrame, total: int, ranges: int) -> list[int]:
     """Quantiles of ``key`` in a sample that holds a record with a chance in proportion to its size."""
     chance = F.col("size") * (ranges * SAMPLE_PER_RANGE / max(1, total))
-    draw = F.pmod(F.xxhash64("key", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     cuts = [i / ranges for i in range(1, ranges)]
-    found = records.filter(draw < chance).agg(F.percentile_approx("key", cuts, 100_000)).first()[0]
+    found = records.filter(draw("key") < chance).agg(F.percentile_approx("key", cuts, 100_000)).first()[0]
     return sorted(set(found or []))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .labelled import hashed_sample
 from .vectors import matrix, ranked, usable_vectors
 
 SAMPLE_ROWS = 20_000
@@ -123,7 +124,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int, key: str = "v
     if length is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.filter(F.size("vector") == length["n"])
-    sample = rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(SAMPLE_ROWS).select("vector").toArrow()
+    sample = hashed_sample(rows, SAMPLE_ROWS, length["count"], "vec_id", seed=seed).select("vector").toArrow()
     sample = matrix(sample["vector"], np.float64)
     lists = max(1, min(MOST_LISTS, round(length["count"] ** 0.5), len(sample) // 8))
     centres = fit_centres(sample, lists, seed)
