@@ -30,29 +30,38 @@ STEM_BYTES = 4
 DISCOUNT = 0.9
 PASSAGE_WORDS = 2
 TABLE_BITS = 21
+CHECK_BITS = 16
 
 
 def _word_keys(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Table places of each word and of its beginning, and each document's first word."""
+    """A key for each word, the table place of its beginning, and each document's first word.
+
+    The upper bits of a key are the word's table place; the rest tell it from others there.
+    """
     starts, ends, bounds = chunk.words(NON_WORD)
     hashes = chunk.hasher()
-    shift = np.uint64(64 - TABLE_BITS)
-    return (hashes(starts, ends) >> shift, hashes(starts, np.minimum(ends, starts + STEM_BYTES)) >> shift, bounds)
+    return ((hashes(starts, ends) >> np.uint64(64 - TABLE_BITS - CHECK_BITS)).view(np.int64),
+            (hashes(starts, np.minimum(ends, starts + STEM_BYTES)) >> np.uint64(64 - TABLE_BITS)).view(np.int64), bounds)
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios by word and by beginning, and the logistic weights."""
+    """Log-likelihood ratios by word and by beginning, and the logistic weights.
+
+    ``checks`` tells which word stands at each table place.
+    """
 
     words: np.ndarray
+    checks: np.ndarray
     stems: np.ndarray
     logistic: np.ndarray
 
     def features(self, chunk: Chunk) -> np.ndarray:
         """Per document: mean ratio, ratio of the worst passage, and the logarithm of the length."""
         words, stems, bounds = _word_keys(chunk)
-        ratio = self.words[words]
-        ratio = np.where(np.isnan(ratio), self.stems[stems], ratio)
+        place = words >> CHECK_BITS
+        known = self.checks[place] == (words & ((1 << CHECK_BITS) - 1))
+        ratio = np.where(known, self.words[place], self.stems[stems])
         sums = np.append(0.0, np.cumsum(ratio, dtype=np.float64))
         count = np.diff(bounds)
         mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(count, 1)
@@ -68,32 +77,39 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.features(chunk) @ self.logistic[:-1] + self.logistic[-1], -30, 30)))
 
 
-def _kneser_ney(toxic: np.ndarray, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ratios by word and by beginning from the (word, beginning) pairs of both kinds of text."""
+def _kneser_ney(toxic: np.ndarray, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tables of a model, from the words of both kinds of text.
+
+    A word is one number: its key in the upper bits, the table place of its
+    beginning in the lower ones.  Of words that share a place the most frequent
+    gets it; the others, like words seen once, are judged by their beginnings.
+    """
     size = 1 << TABLE_BITS
-    counts, kinds, relatives = [], [], []
-    for pairs in (toxic, ordinary):
-        counts.append(np.bincount(pairs[0].astype(np.int64), minlength=size).astype(float))
-        distinct = np.unique((pairs[0] << np.uint64(TABLE_BITS)) | pairs[1])
-        relatives.append(np.bincount((distinct & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(float))
-        kinds.append(distinct)
-    both = np.unique(np.concatenate(kinds))
-    word, stem = (both >> np.uint64(TABLE_BITS)).astype(np.int64), (both & np.uint64(size - 1)).astype(np.int64)
-    family = np.bincount(stem, minlength=size).astype(float)
+    found = [np.unique(words, return_counts=True) for words in (toxic, ordinary)]
+    both = np.union1d(found[0][0], found[1][0])
+    word, stem = both >> TABLE_BITS, both & (size - 1)
+    family = np.bincount(stem, minlength=size)
     shared = (family + 1) / (family.sum() + size)
-    by_stem, by_word = [], np.full((2, size), np.nan)
-    for i in (0, 1):
-        known, total = len(kinds[i]), counts[i].sum()
-        lower = (np.maximum(relatives[i] - DISCOUNT, 0)
-                 + DISCOUNT * (relatives[i] > 0).sum() * shared) / max(1, known)
-        spread = DISCOUNT * known / max(1.0, total)
+    by_stem, by_word, seen = [], [], np.zeros(len(both))
+    for kinds, counts in found:
+        relatives = np.bincount(kinds & (size - 1), minlength=size)
+        lower = (np.maximum(relatives - DISCOUNT, 0)
+                 + DISCOUNT * np.count_nonzero(relatives) * shared) / max(1, len(kinds))
+        spread = DISCOUNT * len(kinds) / max(1, counts.sum())
+        own = np.zeros(len(both))
+        own[np.searchsorted(both, kinds)] = counts
+        seen += own
         by_stem.append(spread * lower)
-        by_word[i, word] = (np.maximum(counts[i][word] - DISCOUNT, 0) / max(1.0, total)
-                            + spread * lower[stem] / family[stem])
-    by_word[:, counts[0] + counts[1] < 2] = np.nan  # seen once: judged by its beginning
+        by_word.append(np.maximum(own - DISCOUNT, 0) / max(1, counts.sum()) + spread * lower[stem] / family[stem])
+    words, checks = np.zeros(size, np.float32), np.full(size, -1, np.int32)
+    often = np.flatnonzero(seen > 1)
+    often = often[np.argsort(seen[often], kind="stable")]
+    place = word[often] >> CHECK_BITS
     with np.errstate(divide="ignore", invalid="ignore"):
-        return (np.log(by_word[0] / by_word[1]).astype(np.float32),
-                np.nan_to_num(np.log(by_stem[0] / by_stem[1]), posinf=0, neginf=0).astype(np.float32))
+        words[place] = np.log(by_word[0][often] / by_word[1][often])
+        stems = np.log(by_stem[0] / by_stem[1]).astype(np.float32)
+    checks[place] = word[often] & ((1 << CHECK_BITS) - 1)
+    return words, checks, np.nan_to_num(stems, posinf=0, neginf=0)
 
 
 def fit_toxicity(sample: pa.Table, toxic_share: float) -> ToxicityModel:
@@ -108,25 +124,25 @@ def fit_toxicity(sample: pa.Table, toxic_share: float) -> ToxicityModel:
     labels = sample["label"].to_numpy().astype(int)
     constant = np.log(np.clip(toxic_share, 1e-6, 1 - 1e-6) / (1 - np.clip(toxic_share, 1e-6, 1 - 1e-6)))
     empty = np.zeros(1 << TABLE_BITS, np.float32)
-    model = ToxicityModel(empty, empty, np.array([0, 0, 0, constant]))
+    model = ToxicityModel(empty, np.full(1 << TABLE_BITS, -1, np.int32), empty, np.array([0, 0, 0, constant]))
     fold = np.arange(len(labels)) % 3
     if min((labels == 0).sum(), (labels == 1).sum()) < 6:
         return model
-    pairs: list[list[np.ndarray]] = [[], []]
+    found: dict[tuple[int, bool], list[np.ndarray]] = {(label, new): [] for label in (0, 1) for new in (False, True)}
     for chunk in chunks(sample["text"]):
         words, stems, bounds = _word_keys(chunk)
+        code = (words << TABLE_BITS) | stems
         doc = doc_index(bounds) + chunk.first
-        for label, found in ((1, pairs[0]), (0, pairs[1])):
-            kept = labels[doc] == label
-            found.append(np.stack([words[kept], stems[kept], (fold[doc] > 0)[kept].astype(np.uint64)]))
-    toxic, ordinary = (np.concatenate(found, axis=1) for found in pairs)
-    model.words, model.stems = _kneser_ney(toxic[:2, toxic[2] > 0], ordinary[:2, ordinary[2] > 0])
+        for (label, new), parts in found.items():
+            parts.append(code[(labels[doc] == label) & ((fold[doc] == 0) == new)])
+    model.words, model.checks, model.stems = _kneser_ney(*(np.concatenate(found[label, False]) for label in (1, 0)))
     unseen = fold == 0
     features = np.concatenate([model.features(chunk) for chunk in chunks(sample["text"])])[unseen]
     target = labels[unseen]
     weight = np.where(target == 1, toxic_share / max(1, target.sum()), (1 - toxic_share) / max(1, (1 - target).sum()))
     model.logistic = fit_logistic(features, target, weight * len(target))
-    model.words, model.stems = _kneser_ney(toxic[:2], ordinary[:2])
+    model.words, model.checks, model.stems = _kneser_ney(
+        *(np.concatenate(found[label, False] + found[label, True]) for label in (1, 0)))
     return model
 
 
