@@ -25,8 +25,7 @@ ROWS_PER_SLICE = 20_000
 
 def word_count(text: Column) -> Column:
     """Words between blanks; zero for NULL and blank text."""
-    trimmed = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"^\s+|\s+$", "")
-    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, r"\s+"))).cast("long")
+    return F.coalesce(F.regexp_count(text.cast("string"), F.lit(r"\S++")), F.lit(0)).cast("long")
 
 
 def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float],
