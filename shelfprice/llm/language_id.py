@@ -130,8 +130,10 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", res
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNDETERMINED], dtype=object)
         for batch in batches:
-            found = [shared.value.mixtures(chunk) for chunk in chunks(batch.column(batch.num_columns - 1))]
-            shares = np.concatenate(found) if found and len(names) > 1 else np.zeros((len(batch), 1))
+            shares = np.zeros((len(batch), 1))
+            if len(names) > 1 and len(batch):
+                shares = np.concatenate([shared.value.mixtures(chunk)
+                                         for chunk in chunks(batch.column(batch.num_columns - 1))])
             best = np.where(shares.max(1) > 0, shares.argmax(1), len(names) - 1) if len(batch) else np.zeros(0, int)
             rows = [{"name": names[i], "share": min(1.0, float(s.max())),
                      "all": [names[j] for j in np.argsort(-s, kind="stable") if s[j] > 0]}

@@ -9,7 +9,8 @@ The network is trained on findings: what the patterns found against the other
 candidates of a bounded sample of documents.  Half of the patterns' findings are
 shown without the text around them, so it learns how keys look and not only the
 names before them.  On findings kept back its outputs are calibrated, and the
-threshold is the highest that still finds ``RECALL`` of them.
+threshold must still find ``RECALL`` of them.  Of the thresholds that do so with
+the fewest false alarms it takes the middle.
 """
 
 from __future__ import annotations
@@ -109,8 +110,13 @@ def train(codes: np.ndarray, target: np.ndarray, steps: int = 400, batch: int =
             value -= 0.01 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     raw = model.pool(codes[kept])[0] @ model.output[:-1] + model.output[-1]
     model.calibration = fit_logistic(raw[:, None], target[kept], np.ones(len(kept)), 0.1)
-    chances = np.sort(model.chance(codes[kept][target[kept] == 1]))
-    model.threshold = max(0.5, float(chances[int((1 - RECALL) * len(chances))]))
+    chances = model.chance(codes[kept])
+    secret, other = np.sort(chances[target[kept] == 1]), chances[target[kept] == 0]
+    most, least = secret[int((1 - RECALL) * len(secret))], other.max(initial=0.5)
+    if least < most:  # every threshold between finds as many and is as precise
+        odds = np.log([least / (1 - least), most / max(1 - most, 1e-12)]).mean()
+        most = 1 / (1 + np.exp(-odds))
+    model.threshold = float(most)
     return model
 
 
