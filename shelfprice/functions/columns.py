@@ -141,16 +141,6 @@ def record_hash(
     return F.sha2(F.to_json(doc, {"ignoreNullFields": "false"}), 256)
 
 
-def round_half_up(c: str | Column, scale: int) -> Column:
-    """Decimal rounding, half away from zero."""
-    return F.round(col_of(c), scale)
-
-
-def exact_mean(total: Column, count: Column) -> Column:
-    """Exact decimal mean; NULL for an empty group."""
-    return F.try_divide(total, count.cast("decimal(20,0)"))
-
-
 def hours_between(later: Column, earlier: Column) -> Column:
     """Elapsed hours as a decimal with 20 places, so later rounding is not a double rounding."""
     micros = (F.unix_micros(later) - F.unix_micros(earlier)).cast("decimal(30,12)")
@@ -163,6 +153,13 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     return F.round(micros / F.lit(1_000_000).cast("decimal(7,0)"), 3).cast("decimal(12,3)")
 
 
+def whole_milliseconds_between(later: Column, earlier: Column) -> Column:
+    """Elapsed seconds cut to whole milliseconds, as decimal(12,3)."""
+    micros = F.unix_micros(later) - F.unix_micros(earlier)
+    whole = (micros - micros % 1000).cast("decimal(20,0)")
+    return (whole / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(12,3)")
+
+
 def ts(value: str) -> Column:
     """Timestamp literal from ISO text."""
     return F.lit(value).cast("timestamp")

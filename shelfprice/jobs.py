@@ -28,7 +28,7 @@ from .plans import facts as FX
 from .plans import ingestion as I
 from .plans import sinks
 from .plans import warehouse_build as B
-from .session import configure, new_output_root
+from .session import configure, materialize, new_output_root
 from .sources import api_pages as AP
 from .sources import feed as FD
 from .sources import web_pages as WP
@@ -38,8 +38,6 @@ from .streaming import ingest_stream as XI
 
 # The clock the jobs run at unless told otherwise.
 AS_OF = "2026-10-01T12:00:00Z"
-# Cutoff that splits the raw layer into an existing fact and a later delta.
-FACT_CUTOFF = "2026-09-01T00:00:00Z"
 # Time range of the duration and volume series.
 SERIES_START = "2026-09-01T00:00:00Z"
 
@@ -230,7 +228,10 @@ def price_swings(spark: SparkSession, folder: str, limit: float = 50) -> DataFra
 
 def source_freshness(spark: SparkSession, folder: str, as_of: str = AS_OF, warn: int = 26,
                      error: int = 72) -> DataFrame:
-    return C.source_freshness(_t(spark, folder).raw_observations, as_of, warn, error)
+    """Freshness outcome of each crawled source, appended to the quality results."""
+    outcomes = C.source_freshness(_t(spark, folder).raw_observations, as_of, warn, error)
+    path = sinks.append_quality_results(outcomes, new_output_root(spark, "freshness"), as_of)
+    return spark.read.parquet(path).select(*outcomes.columns)
 
 
 def classify_freshness_artifacts(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,11 +315,15 @@ def normalize_web(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    return N.public_candidates(I.extract_dataset(_t(spark, folder).feed_rows).candidates)
+    """Candidates of every feed row; a column that a file lacks counts as blank."""
+    return N.public_candidates(N.normalize_dataset(FD.feed_records(_t(spark, folder).feed_rows)))
 
 
-def _all_candidates(t: Tables) -> DataFrame:
-    parts = [I.extract_api(t.landed).candidates, _web_candidates(t), I.extract_dataset(t.feed_rows).candidates]
+def _all_candidates(t: Tables, broken_feeds: bool = False) -> DataFrame:
+    """Candidates of all sources; ``broken_feeds`` adds those of files without a required column."""
+    feed = N.normalize_dataset(FD.feed_records(t.feed_rows)) if broken_feeds else \
+        I.extract_dataset(t.feed_rows).candidates
+    parts = [I.extract_api(t.landed).candidates, _web_candidates(t), feed]
     cols = list(N.CANDIDATE_COLUMNS) + ["parse_errors", *N.CONTEXT_COLUMNS]
     out = parts[0].select(*cols)
     for p in parts[1:]:
@@ -331,8 +336,9 @@ def _validated(t: Tables, as_of: str) -> DataFrame:
 
 
 def validate_observations(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
-    return _validated(_t(spark, folder), as_of).select("source_run_id", "record_seq", "source", "valid",
-                                                       "error_fields")
+    candidates = _all_candidates(_t(spark, folder), broken_feeds=True)
+    return K.validate_observations(candidates, as_of).select("source_run_id", "record_seq", "source", "valid",
+                                                             "error_fields")
 
 
 def with_record_hash(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
@@ -384,30 +390,37 @@ def derive_product_slugs(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------- ingestion ----
 
 def _ingest_job(spark: SparkSession, folder: str, source: str, as_of: str, max_reject_ratio: float,
-                min_rows: int) -> DataFrame:
+                min_rows: int, root: str | None = None) -> DataFrame:
+    """Ingest one source and append its rows, rejects, outcomes and attempts under ``root``.
+
+    A later run with the same ``root`` skips what is stored there; without one
+    the output goes to a fresh folder.
+    """
     t = _t(spark, folder)
-    root = new_output_root(spark, f"ingest_{source}")
-    result = I.ingest_source(source, t.landed, t.feed_rows, t.raw_observations, as_of, max_reject_ratio, min_rows)
+    root = root or new_output_root(spark, f"ingest_{source}")
+    stored = sinks.known_hashes(spark, t.raw_observations, root)
+    result = I.ingest_source(source, t.landed, t.feed_rows, stored, as_of, max_reject_ratio, min_rows)
+    attempts = materialize(result.source_runs)
     sinks.write_raw(result.new_rows, root)
     sinks.write_rejects(result.rejects, root)
     sinks.append_quality_results(result.outcomes, root)
-    sinks.write_source_runs(result.source_runs, root)
-    return spark.read.parquet(f"{root}/source_runs").select(*I.SOURCE_RUN_OUTPUT)
+    sinks.write_source_runs(attempts, root)
+    return attempts.select(*I.SOURCE_RUN_OUTPUT)
 
 
 def ingest_api_pages(spark: SparkSession, folder: str, as_of: str = AS_OF, max_reject_ratio: float = 0.2,
-                     min_rows: int = 1) -> DataFrame:
-    return _ingest_job(spark, folder, "api", as_of, max_reject_ratio, min_rows)
+                     min_rows: int = 1, root: str | None = None) -> DataFrame:
+    return _ingest_job(spark, folder, "api", as_of, max_reject_ratio, min_rows, root)
 
 
 def ingest_web_pages(spark: SparkSession, folder: str, as_of: str = AS_OF, max_reject_ratio: float = 0.2,
-                     min_rows: int = 1) -> DataFrame:
-    return _ingest_job(spark, folder, "web", as_of, max_reject_ratio, min_rows)
+                     min_rows: int = 1, root: str | None = None) -> DataFrame:
+    return _ingest_job(spark, folder, "web", as_of, max_reject_ratio, min_rows, root)
 
 
 def ingest_dataset_feed(spark: SparkSession, folder: str, as_of: str = AS_OF, max_reject_ratio: float = 0.2,
-                        min_rows: int = 1) -> DataFrame:
-    return _ingest_job(spark, folder, "dataset", as_of, max_reject_ratio, min_rows)
+                        min_rows: int = 1, root: str | None = None) -> DataFrame:
+    return _ingest_job(spark, folder, "dataset", as_of, max_reject_ratio, min_rows, root)
 
 
 def _all_ingest(t: Tables, as_of: str, max_reject_ratio: float = 0.2, min_rows: int = 1):
@@ -430,12 +443,15 @@ def ingestion_gate(spark: SparkSession, folder: str, as_of: str = AS_OF, max_rej
                                            "status", "observed_value", "threshold")
 
 
-def append_new_observations(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
-    """Feed observations the raw layer lacks, appended partitioned by source and batch."""
+def append_new_observations(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                            root: str | None = None) -> DataFrame:
+    """Feed observations that neither the raw table nor ``root`` holds, appended there by source and batch."""
     t = _t(spark, folder)
-    result = I.ingest_source("dataset", None, t.feed_rows, t.raw_observations, as_of)
-    path = sinks.write_raw(result.new_rows, new_output_root(spark, "append"))
-    return spark.read.parquet(path).select(
+    root = root or new_output_root(spark, "append")
+    result = I.ingest_source("dataset", None, t.feed_rows, sinks.known_hashes(spark, t.raw_observations, root), as_of)
+    rows = materialize(result.new_rows)
+    sinks.write_raw(rows, root)
+    return rows.select(
         "record_hash", "source_run_id", "pipeline_run_id", "source", "source_product_id", "product_name",
         "brand", "category", "price", "currency", "availability", "rating", "product_url", "observed_at",
         "loaded_at")

@@ -181,22 +181,19 @@ def parse_zoned_time(c: Column) -> Column:
 
 def normalize_dataset(records: DataFrame) -> DataFrame:
     """Candidates from CSV feed records (one text column per feed column)."""
-    s = {c: strip_text(F.col(c)) for c in
+    s = {c: blank_to_null(F.col(c)) for c in
          ("source_product_id", "product_name", "price", "currency", "source", "observed_at")}
     opt = {c: blank_to_null(F.col(c)) for c in ("brand", "category", "availability", "product_url", "rating")}
     price = F.when(s["price"].rlike(_NUMERIC), s["price"].try_cast(WIDE))
     rating = F.when(opt["rating"].rlike(_NUMERIC), opt["rating"].try_cast(WIDE))
     observed = parse_zoned_time(s["observed_at"])
 
-    def missing(c: Column) -> Column:
-        return c.isNull() | (c == "")
-
     errs = _errors(
-        (missing(s["source_product_id"]), error("source_product_id", "field required", "missing")),
-        (missing(s["product_name"]), error("product_name", "field required", "missing")),
+        (s["source_product_id"].isNull(), error("source_product_id", "field required", "missing")),
+        (s["product_name"].isNull(), error("product_name", "field required", "missing")),
         (price.isNull(), error("price", "price is not a number", "decimal_parsing")),
-        (missing(s["currency"]), error("currency", "field required", "missing")),
-        (missing(s["source"]), error("source", "retailer required", "missing")),
+        (s["currency"].isNull(), error("currency", "field required", "missing")),
+        (s["source"].isNull(), error("source", "retailer required", "missing")),
         (opt["rating"].isNotNull() & rating.isNull(), error("rating", "rating is not a number",
                                                             "decimal_parsing")),
         (observed.isNull(), error("observed_at", "time needs a zone", "datetime_parsing")),

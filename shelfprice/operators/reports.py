@@ -187,7 +187,3 @@ def gold_readiness(latest: DataFrame, fact: DataFrame, health: DataFrame,
         F.when(F.col("s").isNotNull(), F.when(F.col("s") == "success", 1).otherwise(0)).cast("bigint").alias("value"),
     )
     return rows.unionByName(srcs).unionByName(last)
-
-
-def product_key_for(source: str, product_id: str) -> Column:
-    return product_key_of(F.lit(source), F.lit(product_id))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import hours_between, seconds_between, ts
+from ..functions.columns import hours_between, seconds_between, ts, whole_milliseconds_between
 
 EXPECTED_SOURCES = ("api", "web", "dataset")
 SUMMARY_LIMIT = 4000
@@ -74,9 +74,9 @@ SOURCE_RUN_COLUMNS = (
 
 
 def source_run_history(source_runs: DataFrame) -> DataFrame:
-    """Every attempt with duration recomputed to milliseconds, NULL while running."""
+    """Every attempt with its duration in whole milliseconds, NULL while running."""
     return source_runs.withColumn(
-        "duration_seconds", seconds_between(F.col("finished_at"), F.col("started_at"))
+        "duration_seconds", whole_milliseconds_between(F.col("finished_at"), F.col("started_at"))
     ).select(*SOURCE_RUN_COLUMNS)
 
 
@@ -145,11 +145,10 @@ def source_metrics(dim_src: DataFrame, source_runs: DataFrame, results: DataFram
     week_ago = now - F.make_dt_interval(F.lit(7))
     volume = fact.groupBy("source").agg(
         F.count(F.lit(1)).alias("observation_count"), F.max("loaded_at").alias("last_loaded_at"))
-    history = source_run_history(source_runs)
     recent = F.col("started_at") >= week_ago
     last_fields = ["status", "source_mode", "started_at", "duration_seconds", "rows_extracted",
                    "rows_loaded", "rows_rejected", "error_summary"]
-    attempts = history.groupBy("source").agg(
+    attempts = source_runs.groupBy("source").agg(
         F.max_by(F.struct(*last_fields), F.struct("started_at", "source_run_id")).alias("last"),
         F.max(F.when(F.col("status") == "success", F.col("finished_at"))).alias("last_success_at"),
         F.count_if(recent).alias("runs_7d"),
@@ -274,14 +273,6 @@ def pending_alerts(runs: DataFrame, alert_log: DataFrame, named: Sequence[str] =
     return candidates.filter(cond).select("run_id", "status", "started_at", "error_summary")
 
 
-def failed_checks_ranked(results: DataFrame) -> DataFrame:
-    """Failing or errored outcomes of every run, ranked by severity then result id."""
-    from .reports import severity_rank
-    failing = results.filter(F.col("status").isin(*FAILING))
-    w = Window.partitionBy("pipeline_run_id").orderBy(severity_rank(F.col("severity")), "result_id")
-    return failing.withColumn("rank", F.row_number().over(w))
-
-
 def failure_reports(runs: DataFrame, source_runs: DataFrame, results: DataFrame,
                     alert_log: DataFrame, named: Sequence[str] = (), force: bool = False,
                     shown: int = 20) -> DataFrame:

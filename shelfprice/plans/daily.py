@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import ts
 from ..operators import checks as C
 from ..operators import runs as R
+from ..session import materialize
 from . import sinks
 from .ingestion import ingest_source
 from .warehouse_build import build_warehouse, layer_tables
@@ -33,44 +34,62 @@ def ingest_all(spark: SparkSession, landed: DataFrame, feed_rows: DataFrame, raw
     return failures
 
 
-def run_events_for(runs: DataFrame, verdicts: DataFrame, as_of: str) -> DataFrame:
-    """Start and finish events of each run, as appended to the run event log."""
-    start = runs.select("run_id", F.lit("start").alias("action"), F.lit("retail_prices").alias("pipeline"),
-                        F.lit("manual").alias("trigger"), F.lit("running").alias("status"),
-                        F.col("started_at").alias("event_at"),
-                        *[F.lit(None).cast("bigint").alias(c) for c in
-                          ("rows_extracted", "rows_loaded", "rows_rejected")],
-                        F.lit(None).cast("string").alias("error_summary"))
-    finish = verdicts.select("run_id", F.lit("finish").alias("action"), F.lit("retail_prices").alias("pipeline"),
-                             F.lit(None).cast("string").alias("trigger"), "status", ts(as_of).alias("event_at"),
-                             "rows_extracted", "rows_loaded", "rows_rejected", "error_summary")
-    return start.unionByName(finish)
+EVENT_COLUMNS = ("event_id", "run_id", "action", "pipeline", "trigger", "status", "event_at", "rows_extracted",
+                 "rows_loaded", "rows_rejected", "error_summary")
+
+
+def append_run_events(events: DataFrame, action: str, status: Column, event_at: Column, stored: DataFrame,
+                      root: str) -> None:
+    """Append one event per run to the log under ``root``; ids go on from those of ``stored`` and the log."""
+    path = f"{root}/run_events"
+    log = sinks.stored_table(events.sparkSession, path)
+    ids = stored.select("event_id") if log is None else stored.select("event_id").unionByName(log.select("event_id"))
+    last = ids.agg(F.max("event_id")).first()[0] or 0
+    start = action == "start"
+    totals = {c: F.lit(None).cast("bigint") if start else F.col(c) for c in
+              ("rows_extracted", "rows_loaded", "rows_rejected")}
+    events.select(
+        (F.monotonically_increasing_id() + last + 1).alias("event_id"), "run_id", F.lit(action).alias("action"),
+        F.lit("retail_prices").alias("pipeline"), F.lit("manual" if start else None).cast("string").alias("trigger"),
+        status.alias("status"), event_at.alias("event_at"), *[c.cast("bigint").alias(n) for n, c in totals.items()],
+        (F.lit(None) if start else F.col("error_summary")).cast("string").alias("error_summary"),
+    ).select(*EVENT_COLUMNS).write.mode("append").parquet(path)
+
+
+def _with_history(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored rows and those of this run, in the stored table's columns."""
+    return stored.unionByName(new.select(*[c for c in stored.columns if c in new.columns]), allowMissingColumns=True)
 
 
 def daily_run(spark: SparkSession, t, root: str, as_of: str, expected: Sequence[str] = EXPECTED) -> DataFrame:
-    """Run every pipeline run found in the saved inputs and return each run's verdict."""
+    """Run every pipeline run found in the saved inputs and return each run's verdict.
+
+    A source whose job breaks doesn't stop the others; once all verdicts are
+    recorded, its error is raised.
+    """
     runs = (t.landed.select(F.col("pipeline_run_id").alias("run_id"), F.col("fetched_at").alias("t"))
             .unionByName(t.feed_rows.select(F.col("pipeline_run_id").alias("run_id"), F.col("delivered_at").alias("t")))
             .groupBy("run_id").agg(F.min("t").alias("started_at")))
-    ingest_all(spark, t.landed, t.feed_rows, t.raw_observations, root, as_of, expected)
+    append_run_events(runs, "start", F.lit("running"), F.col("started_at"), t.run_events, root)
+    failures = ingest_all(spark, t.landed, t.feed_rows, t.raw_observations, root, as_of, expected)
 
     new_raw = sinks.committed_raw(spark, root)
-    raw = t.raw_observations.select(*[c for c in new_raw.columns if c in t.raw_observations.columns]) \
-        .unionByName(new_raw.select(*[c for c in new_raw.columns if c in t.raw_observations.columns]))
+    raw = _with_history(t.raw_observations, new_raw)
     attempts = spark.read.parquet(f"{root}/source_runs")
     outcomes = spark.read.parquet(f"{root}/quality_results")
 
-    tables = layer_tables(raw, t.source_catalog, t.category_mapping, t.currency_rates, attempts,
-                          t.run_events, t.alert_log, outcomes, as_of)
-    build_warehouse(spark, tables, f"{root}/warehouse", as_of)
-    sinks.append_quality_results(C.source_freshness(raw, as_of), root)
+    tables = layer_tables(raw, t.source_catalog, t.category_mapping, t.currency_rates,
+                          _with_history(t.source_runs, attempts), t.run_events, t.alert_log,
+                          _with_history(t.quality_results, outcomes), as_of)
+    build_warehouse(spark, tables, f"{root}/warehouse", as_of, results_root=root)
+    sinks.append_quality_results(C.source_freshness(raw, as_of), root, as_of)
 
     gate = outcomes.filter(F.col("layer") == "ingestion")
-    known = runs.select("run_id")
-    verdicts = R.run_verdicts(known, attempts, gate, expected)
-    events = run_events_for(runs, verdicts, as_of)
-    events.write.mode("append").parquet(f"{root}/run_events")
+    verdicts = materialize(R.run_verdicts(runs.select("run_id"), attempts, gate, expected))
+    append_run_events(verdicts, "finish", F.col("status"), ts(as_of), t.run_events, root)
     R.quality_summary(spark.read.parquet(f"{root}/quality_results")).write.mode("overwrite").parquet(
         f"{root}/quality_summary")
+    if failures:
+        raise RuntimeError("; ".join(failures))
     return spark.read.parquet(f"{root}/run_events").filter(F.col("action") == "finish").select(
         "run_id", "status", "rows_extracted", "rows_loaded", "rows_rejected", "error_summary")

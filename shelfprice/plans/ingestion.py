@@ -152,9 +152,12 @@ def extract_dataset(feed_rows: DataFrame) -> Extraction:
 def ingest(extraction: Extraction, raw: DataFrame, as_of: str, max_reject_ratio: float = 0.2,
            min_rows: int = 1) -> IngestResult:
     """Validate, deduplicate, gate and select the rows to append for every batch."""
-    batches = extraction.batches
-    sound = batches.filter(F.col("error_type").isNull()).select(
-        "source_run_id", "pipeline_run_id", "source", "batch_at")
+    # What every output of the job is derived from is computed once.
+    batches = materialize(extraction.batches)
+    facts = ("source_run_id", "pipeline_run_id", "source", "batch_at")
+    sound = batches.filter(F.col("error_type").isNull()).select(*facts)
+    # A batch that robots.txt forbids is well formed, but nothing was extracted from it.
+    counted = sound.unionByName(batches.filter(F.col("error_type") == ACQUISITION_ERROR).select(*facts))
     validated = materialize(K.with_hash(K.validate_observations(extraction.candidates, as_of)))
     hashed = K.typed_observations(validated)
     dedup = K.dedup_batch(hashed)
@@ -165,7 +168,7 @@ def ingest(extraction: Extraction, raw: DataFrame, as_of: str, max_reject_ratio:
     valid = dedup.groupBy("source_run_id").agg(F.count(F.lit(1)).alias("rows_valid"))
     zero = F.lit(0).cast("bigint")
     counts = (
-        sound.join(per_batch, ["source_run_id"], "left").join(valid, ["source_run_id"], "left")
+        counted.join(per_batch, ["source_run_id"], "left").join(valid, ["source_run_id"], "left")
         .select("source_run_id", "pipeline_run_id", "source", "batch_at",
                 *[F.coalesce(c, zero).cast("bigint").alias(c)
                   for c in ("rows_extracted", "rows_rejected", "rows_valid")])
@@ -173,18 +176,18 @@ def ingest(extraction: Extraction, raw: DataFrame, as_of: str, max_reject_ratio:
     ratio = F.when(F.col("rows_extracted") > 0, F.bround(
         F.col("rows_rejected").cast("decimal(20,0)") / F.col("rows_extracted").cast("decimal(20,0)"), 4)
     ).otherwise(F.lit(0)).cast(RESULT_TYPE)
-    gated = counts.withColumn("reject_ratio", ratio).withColumn(
-        "admitted", (F.col("rows_extracted") >= min_rows) & (F.col("reject_ratio") <= F.lit(max_reject_ratio)))
+    gated = materialize(counts.withColumn("reject_ratio", ratio).withColumn(
+        "admitted", (F.col("rows_extracted") >= min_rows) & (F.col("reject_ratio") <= F.lit(max_reject_ratio))))
 
     admitted = gated.filter("admitted").select("source_run_id", "batch_at")
     candidates = dedup.join(admitted, ["source_run_id"], "inner")
     stored = raw.select("record_hash").join(candidates.select("record_hash").distinct(), ["record_hash"],
                                             "left_semi")
     fresh = candidates.join(stored, ["record_hash"], "left_anti")
-    winners = fresh.groupBy("record_hash").agg(
+    winners = materialize(fresh.groupBy("record_hash").agg(
         F.min_by(F.struct("source_run_id", "record_seq"), F.struct("batch_at", "source_run_id")).alias("w")
     ).select("record_hash", F.col("w.source_run_id").alias("source_run_id"),
-             F.col("w.record_seq").alias("record_seq"))
+             F.col("w.record_seq").alias("record_seq")))
     loaded = winners.groupBy("source_run_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
 
     full = gated.join(loaded, ["source_run_id"], "left").withColumn(

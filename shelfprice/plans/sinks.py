@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import ts
+
 
 def write_raw(rows: DataFrame, root: str) -> str:
     """Append new raw rows, partitioned by source and batch."""
@@ -28,9 +31,33 @@ def write_rejects(rejects: DataFrame, root: str) -> str:
     return path
 
 
-def append_quality_results(outcomes: DataFrame, root: str) -> str:
-    """Append check outcomes from any layer to one table, with a stable result id."""
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where nothing has been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def known_hashes(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Record hashes of the raw table and of what earlier runs appended under ``root``."""
+    hashes = raw.select("record_hash")
+    appended = stored_table(spark, f"{root}/raw_observations")
+    return hashes if appended is None else hashes.unionByName(appended.select("record_hash"))
+
+
+def append_quality_results(outcomes: DataFrame, root: str, as_of: str | None = None) -> str:
+    """Append check outcomes from any layer to one table.
+
+    Result ids grow in the order of appending.  Outcomes without a time of their
+    own get ``as_of``, or else the present.
+    """
     path = f"{root}/quality_results"
+    spark = outcomes.sparkSession
+    earlier = stored_table(spark, path)
+    last = -1 if earlier is None else earlier.agg(F.max("result_id")).first()[0] or 0
     cols = ["pipeline_run_id", "source_run_id", "check_name", "layer", "severity", "status", "source",
             "observed_value", "threshold", "details", "checked_at"]
     df = outcomes
@@ -39,9 +66,9 @@ def append_quality_results(outcomes: DataFrame, root: str) -> str:
             df = df.withColumn(c, F.lit(None).cast("timestamp" if c == "checked_at" else
                                                    "decimal(24,4)" if c in ("observed_value", "threshold")
                                                    else "string"))
-    df = df.select(F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in
-                                ("pipeline_run_id", "source_run_id", "check_name", "layer", "checked_at")])
-                   .alias("result_id"), *cols)
+    now = ts(as_of) if as_of else F.current_timestamp()
+    df = df.withColumn("checked_at", F.coalesce("checked_at", now))
+    df = df.select((F.monotonically_increasing_id() + last + 1).alias("result_id"), *cols)
     df.write.mode("append").parquet(path)
     return path
 

@@ -76,8 +76,13 @@ def skipped_tables(failed_critical: set[str]) -> set[str]:
 
 
 def build_warehouse(spark: SparkSession, tables: dict[str, DataFrame], root: str, as_of: str,
-                    pipeline_run_id: str | None = None) -> DataFrame:
-    """Check every layer table, publish the passing ones, and report each table's status."""
+                    pipeline_run_id: str | None = None, results_root: str | None = None) -> DataFrame:
+    """Check every layer table, publish the passing ones, and report each table's status.
+
+    The check outcomes join the quality results under ``results_root``, by
+    default those of ``root``.
+    """
+    results_root = results_root or root
     try:
         outcomes = S.run_check_suite(spark, tables, as_of)
         rows = outcomes.select("check_name", "table_name", "severity", "status").collect()
@@ -99,13 +104,13 @@ def build_warehouse(spark: SparkSession, tables: dict[str, DataFrame], root: str
             results.append((name, "built", written.count()))
         sinks.append_quality_results(
             outcomes.withColumn("pipeline_run_id", F.lit(pipeline_run_id).cast("string"))
-            .withColumn("checked_at", F.lit(as_of).cast("timestamp")), root)
+            .withColumn("checked_at", F.lit(as_of).cast("timestamp")), results_root)
     except Exception as exc:
         failure = spark.createDataFrame(
             [(pipeline_run_id, "warehouse.build", "warehouse", "critical", "error",
               f"{type(exc).__name__}: {exc}"[:4000], dt.datetime.now(dt.timezone.utc))],
             "pipeline_run_id string, check_name string, layer string, severity string, status string, "
             "details string, checked_at timestamp")
-        sinks.append_quality_results(failure, root)
+        sinks.append_quality_results(failure, results_root)
         raise
     return spark.createDataFrame(results, "table_name string, status string, row_count bigint")

@@ -10,7 +10,6 @@ the file's smallest row id.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,15 +60,24 @@ def feed_structure_errors(feed_rows: DataFrame) -> DataFrame:
         F.concat(F.lit("dataset is missing columns: "), F.array_join("_missing", ", ")).alias("error"))
 
 
-def read_dataset_csv(spark: SparkSession, root: str, deliveries: DataFrame,
-                     max_columns: int = 256) -> DataFrame:
+def _most_columns(spark: SparkSession, root: str) -> int:
+    """A width that holds every header: the most delimiters in a line of any file, and one more.
+
+    Header names hold no line breaks, so a header is one line.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(root))
+    return (lines.agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0) + 1
+
+
+def read_dataset_csv(spark: SparkSession, root: str, deliveries: DataFrame) -> DataFrame:
     """Source records from the CSV files under ``root``.
 
     ``deliveries`` maps each ``file_name`` (relative to ``root``) to its
     ``source_run_id``, ``pipeline_run_id`` and ``delivered_at``.  Every value
-    is read as text; nothing is inferred.
+    is read as text; nothing is inferred, and every column of a header is kept.
     """
-    schema = StructType([StructField(f"c{i}", StringType()) for i in range(max_columns)])
+    columns = _most_columns(spark, root)
+    schema = StructType([StructField(f"c{i}", StringType()) for i in range(columns)])
     raw = (
         spark.read.schema(schema)
         .option("header", False).option("multiLine", True).option("escape", '"')
@@ -79,7 +87,7 @@ def read_dataset_csv(spark: SparkSession, root: str, deliveries: DataFrame,
         .csv(root)
     )
     prefix = re.escape(root.rstrip("/")) + "/(.*)$"
-    cells = F.array(*[F.col(f"c{i}") for i in range(max_columns)])
+    cells = F.array(*[F.col(f"c{i}") for i in range(columns)])
     rows = raw.select(
         F.regexp_extract(F.col("_metadata.file_path"), prefix, 1).alias("file_name"),
         F.monotonically_increasing_id().alias("_id"),
@@ -105,10 +113,3 @@ def read_dataset_csv(spark: SparkSession, root: str, deliveries: DataFrame,
         F.col("delivered_at").alias("extracted_at"),
         F.to_json(F.col("_payload"), {"ignoreNullFields": "false"}).alias("raw_payload"),
     )
-
-
-def payload_columns(records: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
-    """Expand a CSV record payload into one text column per feed column."""
-    m = F.from_json("raw_payload", "map<string,string>")
-    return records.withColumn("_m", m).select(
-        "*", *[F.try_element_at(F.col("_m"), F.lit(c)).alias(c) for c in columns]).drop("_m")

@@ -224,25 +224,15 @@ def web_pages(landed: DataFrame) -> DataFrame:
     )
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """Hash-spread the pages over the cores when the scan yields fewer splits than cores.
-
-    Parsing is Python work per page, so a table stored as one large row group
-    would otherwise parse in one task.  Input that already has a split per
-    core is parsed where it is read, without a shuffle.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores, "landed_id")
-    return pages
-
-
 def parse_web_pages(landed: DataFrame) -> DataFrame:
     """Every saved home or listing page with its parsed structure."""
     pages = web_pages(landed).filter(
         (F.col("http_status") == 200) & F.col("body").isNotNull()
         & (F.col("is_home") | F.col("page_no").isNotNull()))
-    parsed = _spread(pages.select("landed_id", "url", "body")).mapInPandas(_parse_batches, PARSED_SCHEMA)
+    # Parsing is Python work per page; a table stored as one large row group would parse in one task.
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = pages.select("landed_id", "url", "body").repartition(tasks, "landed_id")
+    parsed = spread.mapInPandas(_parse_batches, PARSED_SCHEMA)
     meta = pages.drop("body")
     return meta.join(parsed, ["landed_id"], "inner")
 

@@ -1,14 +1,16 @@
 """Streaming ingestion of landed pages and feed rows into the raw layer.
 
-Each micro-batch is ingested like the batch jobs, against the stored raw
-layer plus everything this stream appended before.  Outputs are written per
-batch (source_run_id) with dynamic partition overwrite, so replaying a
-micro-batch rewrites the same partitions and adds nothing, and a re-delivered
-batch adds nothing because its hashes are already stored.  No event-time
+Each micro-batch is ingested like the batch jobs, against the stored raw layer
+plus everything this stream committed before.  Its output has partitions of its
+own, named after the stream and the micro-batch, so writing it never touches
+earlier rows, even where a delivery arrives in several files.  The source runs
+are written last and commit a micro-batch: one that is replayed after its commit
+is skipped, one that was interrupted is written again over its own partitions.
+Re-delivered records add nothing, as their hashes are stored.  No event-time
 watermark is used: late observations are always kept.
 
-A batch's saved pages (or feed rows) are expected to arrive in one commit
-of the input, as the saving step writes them together.
+The saved pages of one crawl are expected in one commit of the input, as the
+links between them are followed within a micro-batch.
 """
 
 from __future__ import annotations
@@ -17,37 +19,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.ingestion import ingest_source
+from ..plans.sinks import stored_table
 
 
-def _append_partitioned(df: DataFrame, path: str, cols: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(path))
+def _write(df: DataFrame, path: str, batch: str) -> None:
+    (df.withColumn("stream_batch", F.lit(batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("stream_batch", "source", "source_run_id").parquet(path))
 
 
-def _stored_hashes(spark: SparkSession, base_raw: DataFrame, root: str) -> DataFrame:
-    hashes = base_raw.select("record_hash")
-    try:
-        runs = spark.read.parquet(f"{root}/source_runs")
-        mine = spark.read.parquet(f"{root}/raw_observations").join(
-            runs.select("source_run_id"), ["source_run_id"], "left_semi").select("record_hash")
-        return hashes.unionByName(mine)
-    except Exception:
-        return hashes
+def _committed(spark: SparkSession, root: str) -> DataFrame | None:
+    """Raw rows of committed micro-batches; None before the first one."""
+    raw, runs = stored_table(spark, f"{root}/raw_observations"), stored_table(spark, f"{root}/source_runs")
+    if raw is None or runs is None:
+        return None
+    return raw.join(runs.select("stream_batch", "source").distinct(), ["stream_batch", "source"], "left_semi")
 
 
 def _batch_writer(spark: SparkSession, base_raw: DataFrame, root: str, as_of: str, sources: tuple[str, ...],
                   feed: bool):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        stored = _stored_hashes(spark, base_raw, root)
+    def write(rows: DataFrame, batch_id: int) -> None:
+        batch = f"{'feed' if feed else 'pages'}-{batch_id}"
         for source in sources:
-            if feed:
-                result = ingest_source(source, None, batch, stored, as_of)
-            else:
-                result = ingest_source(source, batch, None, stored, as_of)
-            _append_partitioned(result.new_rows, f"{root}/raw_observations", ["source", "source_run_id"])
-            _append_partitioned(result.rejects, f"{root}/rejected_records", ["source", "source_run_id"])
-            _append_partitioned(result.outcomes, f"{root}/quality_results", ["source_run_id"])
-            _append_partitioned(result.source_runs, f"{root}/source_runs", ["source_run_id"])
+            runs = stored_table(spark, f"{root}/source_runs")
+            if runs is not None and not runs.filter(
+                    (F.col("stream_batch") == batch) & (F.col("source") == source)).isEmpty():
+                continue
+            stored, committed = base_raw.select("record_hash"), _committed(spark, root)
+            if committed is not None:
+                stored = stored.unionByName(committed.select("record_hash"))
+            result = ingest_source(source, None if feed else rows, rows if feed else None, stored, as_of)
+            _write(result.new_rows, f"{root}/raw_observations", batch)
+            _write(result.rejects, f"{root}/rejected_records", batch)
+            _write(result.outcomes, f"{root}/quality_results", batch)
+            _write(result.source_runs, f"{root}/source_runs", batch)
     return write
 
 
@@ -74,9 +78,7 @@ def stream_ingest(spark: SparkSession, input_dir: str, base_raw: DataFrame, root
 
 
 def streamed_raw(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows appended by the stream whose batch committed its source-run row."""
-    raw = spark.read.parquet(f"{root}/raw_observations")
-    runs = spark.read.parquet(f"{root}/source_runs").select("source_run_id")
-    return raw.join(runs, ["source_run_id"], "left_semi").select(
-        "record_hash", "source_run_id", "pipeline_run_id", "source", "source_product_id", "price",
-        "currency", "observed_at", "loaded_at").withColumn("price", F.col("price").cast("decimal(12,2)"))
+    """Raw rows that the stream appended and committed."""
+    return _committed(spark, root).select(
+        "record_hash", "source_run_id", "pipeline_run_id", "source", "source_product_id",
+        F.col("price").cast("decimal(12,2)").alias("price"), "currency", "observed_at", "loaded_at")
