@@ -9,6 +9,7 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -359,6 +360,17 @@ def split_rejects(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataF
         "raw_payload", "rejected_at")
 
 
+def write_rejects(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    """The store of rejects after every readable batch, blocked ones included, has written its own."""
+    validated = _validated(_t(spark, folder), as_of)
+    runs = validated.select("source_run_id", "pipeline_run_id").distinct()
+    rejects = K.split_rejects(validated, as_of).drop("pipeline_run_id").join(runs, "source_run_id")
+    path = sinks.write_rejects(rejects, new_output_root(spark, "rejects"))
+    return spark.read.parquet(path).select(
+        "source_run_id", "record_seq", "pipeline_run_id", "source", "source_record_ref", "source_url", "errors",
+        "raw_payload", "rejected_at")
+
+
 def classify_availability(spark: SparkSession, folder: str) -> DataFrame:
     texts = _t(spark, folder).feed_rows.select(F.col("availability").alias("availability_text")).distinct()
     return texts.select("availability_text", FN.classify_availability("availability_text").alias("availability"))
@@ -609,3 +621,24 @@ def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def transform_outcome(spark: SparkSession, folder: str) -> DataFrame:
     return R.transform_outcome(_t(spark, folder).quality_results)
+
+
+def publish_marts(spark: SparkSession, folder: str, as_of: str = AS_OF, root: str | None = None) -> DataFrame:
+    """Publish the warehouse by name: seven stored tables and five views, listed with their row counts."""
+    tables = {
+        "dim_source": dim_source(spark, folder), "dim_product": dim_product(spark, folder),
+        "rebuild_price_facts": rebuild_price_facts(spark, folder), "product_latest": product_latest(spark, folder),
+        "category_metrics": category_metrics(spark, folder), "price_comparison": price_comparison(spark, folder),
+        "source_metrics": source_metrics(spark, folder, as_of),
+    }
+    views = {
+        "stage_observations": stage_observations(spark, folder),
+        "conform_observations": conform_observations(spark, folder),
+        "source_run_history": source_run_history(spark, folder), "run_health": run_health(spark, folder, as_of),
+        "data_quality_mart": data_quality_mart(spark, folder),
+    }
+    sinks.publish_marts(tables, views, root or new_output_root(spark, "marts"))
+    listing = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("table_name"), F.lit("table" if name in tables else "view").alias("kind"), "row_count")
+        for name in (*tables, *views)]
+    return reduce(DataFrame.unionByName, listing)

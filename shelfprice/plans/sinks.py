@@ -87,15 +87,12 @@ def committed_raw(spark: SparkSession, root: str) -> DataFrame:
     return raw.join(runs, ["source_run_id"], "left_semi")
 
 
-def publish_marts(frames: Mapping[str, DataFrame], root: str,
-                  partitions: Mapping[str, list[str]] | None = None) -> dict[str, str]:
-    """Overwrite each mart under ``root/<name>``; returns the paths."""
-    out = {}
-    for name, df in frames.items():
-        path = f"{root}/{name}"
-        w = df.write.mode("overwrite")
-        if partitions and name in partitions:
-            w = w.partitionBy(*partitions[name])
-        w.parquet(path)
-        out[name] = path
-    return out
+def publish_marts(tables: Mapping[str, DataFrame], views: Mapping[str, DataFrame], root: str) -> None:
+    """Store each of ``tables`` under ``root`` and register all by name; ``views`` are computed when read.
+
+    Publishing again replaces the stored tables.
+    """
+    for name, df in tables.items():
+        df.write.mode("overwrite").option("path", f"{root}/{name}").format("parquet").saveAsTable(name)
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)

@@ -69,3 +69,15 @@ def test_wide_csv_keeps_all_columns(spark, tmp_path):
                            "timestamp'2026-01-01' delivered_at")
     row = read_dataset_csv(spark, f"file:{tmp_path}", deliveries).first()
     assert '"extra399":"399"' in row.raw_payload and row.record_ref == "wide.csv:2:p1"
+
+
+def test_rejects_are_stored_as_split(spark, small):
+    stored, split = jobs.write_rejects(spark, small), jobs.split_rejects(spark, small)
+    assert sorted(stored.select(split.columns[:3]).collect()) == sorted(split.select(split.columns[:3]).collect())
+    assert stored.filter("pipeline_run_id is null").count() == 0
+
+
+def test_publishing_again_replaces_tables(spark, small):
+    root = new_output_root(spark, "marts")
+    first = sorted(jobs.publish_marts(spark, small, root=root).collect())
+    assert len(first) == 12 and sorted(jobs.publish_marts(spark, small, root=root).collect()) == first
