@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import product_key as product_key_of
 from ..functions.columns import ts
 from .runs import FAILING
 from .sequence import sequence_within
