@@ -41,7 +41,8 @@ def _word_keys(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, ends, bounds = chunk.words(NON_WORD)
     hashes = chunk.hasher()
     return ((hashes(starts, ends) >> np.uint64(64 - TABLE_BITS - CHECK_BITS)).view(np.int64),
-            (hashes(starts, np.minimum(ends, starts + STEM_BYTES)) >> np.uint64(64 - TABLE_BITS)).view(np.int64), bounds)
+            (hashes(starts, np.minimum(ends, starts + STEM_BYTES)) >> np.uint64(64 - TABLE_BITS)).view(np.int64),
+            bounds)
 
 
 @dataclass
