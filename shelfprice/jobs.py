@@ -56,8 +56,13 @@ def _fact(t: Tables) -> DataFrame:
     return W.rebuild_price_facts(_conformed(t))
 
 
+def _state(t: Tables) -> DataFrame:
+    """The one-row-per-product table, computed once for all that derives from it."""
+    return materialize(W.product_state(_conformed(t), t.source_catalog))
+
+
 def _latest(t: Tables) -> DataFrame:
-    return W.product_latest_from_conformed(_conformed(t), t.source_catalog)
+    return W.product_latest(W.product_state(_conformed(t), t.source_catalog))
 
 
 def _runs(t: Tables) -> DataFrame:
@@ -96,24 +101,21 @@ def price_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return W.category_metrics(_latest(_t(spark, folder)))
+    return W.category_metrics(_state(_t(spark, folder)))
 
 
-def _comparison(t: Tables) -> DataFrame:
-    conformed = _conformed(t)
-    latest = W.product_latest_from_conformed(conformed, t.source_catalog)
-    return W.price_comparison(W.rebuild_price_facts(conformed), latest, W.category_metrics(latest))
+def _comparison(t: Tables, state: DataFrame | None = None) -> DataFrame:
+    state = state or _state(t)
+    return W.price_comparison(_fact(t), state, W.category_metrics(state))
 
 
 def price_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return _comparison(_t(spark, folder))
 
 
-def _explorer(t: Tables, sources=(), categories=(), brands=(), search="") -> DataFrame:
-    conformed = _conformed(t)
-    latest = W.product_latest_from_conformed(conformed, t.source_catalog)
-    comparison = W.price_comparison(W.rebuild_price_facts(conformed), latest, W.category_metrics(latest))
-    return E.product_explorer(latest, comparison, sources, categories, brands, search)
+def _explorer(t: Tables, sources=(), categories=(), brands=(), search="", state: DataFrame | None = None) -> DataFrame:
+    state = state or _state(t)
+    return E.product_explorer(state, _comparison(t, state), sources, categories, brands, search)
 
 
 def product_explorer(spark: SparkSession, folder: str, sources: Sequence[str] = (),
@@ -124,13 +126,14 @@ def product_explorer(spark: SparkSession, folder: str, sources: Sequence[str] =
 def category_source_medians(spark: SparkSession, folder: str, sources: Sequence[str] = (),
                             categories: Sequence[str] = (), brands: Sequence[str] = (),
                             search: str = "") -> DataFrame:
-    return E.category_source_medians(_explorer(_t(spark, folder), sources, categories, brands, search))
+    return E.category_source_medians(E.filter_products(_latest(_t(spark, folder)), sources, categories, brands, search))
 
 
 def explorer_facets(spark: SparkSession, folder: str, sources: Sequence[str] = (),
                     categories: Sequence[str] = (), brands: Sequence[str] = (), search: str = "") -> DataFrame:
     t = _t(spark, folder)
-    return E.explorer_facets(_latest(t), _explorer(t, sources, categories, brands, search))
+    state = _state(t)
+    return E.explorer_facets(state, _explorer(t, sources, categories, brands, search, state))
 
 
 def rebuild_price_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,14 +212,14 @@ def products_missing_from_latest(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     conformed = _conformed(t)
     return C.products_missing_from_latest(W.rebuild_price_facts(conformed),
-                                          W.product_latest_from_conformed(conformed, t.source_catalog))
+                                          W.product_latest(W.product_state(conformed, t.source_catalog)))
 
 
 def latest_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     conformed = _conformed(t)
     return C.latest_mismatches(W.rebuild_price_facts(conformed),
-                               W.product_latest_from_conformed(conformed, t.source_catalog))
+                               W.product_latest(W.product_state(conformed, t.source_catalog)))
 
 
 def conflicting_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -528,7 +531,7 @@ def source_metrics(spark: SparkSession, folder: str, as_of: str = AS_OF, stale_h
 def overview_kpis(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     t = _t(spark, folder)
     conformed = _conformed(t)
-    latest = W.product_latest_from_conformed(conformed, t.source_catalog)
+    latest = W.product_latest(W.product_state(conformed, t.source_catalog))
     return P.overview_kpis(latest, W.rebuild_price_facts(conformed), _source_metrics(t, as_of), _health(t, as_of))
 
 
@@ -542,7 +545,7 @@ def gold_readiness(spark: SparkSession, folder: str, as_of: str = AS_OF,
                    enabled: Sequence[str] = ("api", "web", "dataset")) -> DataFrame:
     t = _t(spark, folder)
     conformed = _conformed(t)
-    return P.gold_readiness(W.product_latest_from_conformed(conformed, t.source_catalog),
+    return P.gold_readiness(W.product_latest(W.product_state(conformed, t.source_catalog)),
                             W.rebuild_price_facts(conformed), _health(t, as_of), enabled)
 
 
@@ -584,7 +587,7 @@ def source_freshness_report(spark: SparkSession, folder: str, as_of: str = AS_OF
 
 
 def category_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return P.category_ranking(W.category_metrics(_latest(_t(spark, folder))))
+    return P.category_ranking(W.category_metrics(_state(_t(spark, folder))))
 
 
 def slow_source_runs(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:

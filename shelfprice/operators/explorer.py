@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .warehouse import exact_median
+from .sequence import sequence_within
+from .warehouse import exact_medians
 
 EXPLORER_COLUMNS = (
     "product_key", "source", "source_name", "product_name", "brand", "category", "retailer",
@@ -44,10 +45,10 @@ def product_explorer(latest: DataFrame, comparison: DataFrame, sources: Sequence
 
 def category_source_medians(explorer: DataFrame) -> DataFrame:
     """Unrounded median USD price and product count per category and source."""
-    return explorer.groupBy("category", "source").agg(
-        F.count(F.lit(1)).cast("bigint").alias("products"),
-        exact_median("price_usd").cast("decimal(24,6)").alias("median_price_usd"),
-    )
+    keys = ["category", "source"]
+    medians = exact_medians(explorer, keys, "price_usd").select(
+        *keys, F.col("median").cast("decimal(24,6)").alias("median_price_usd"))
+    return explorer.groupBy(*keys).agg(F.count(F.lit(1)).alias("products")).join(medians, keys, "left")
 
 
 def explorer_facets(latest: DataFrame, explorer: DataFrame) -> DataFrame:
@@ -58,8 +59,7 @@ def explorer_facets(latest: DataFrame, explorer: DataFrame) -> DataFrame:
         F.struct(F.lit("brand").alias("facet"), F.col("brand").alias("value")),
     )).alias("f")).select("f.facet", "f.value").filter(F.col("value").isNotNull())
     counted = values.groupBy("facet", "value").agg(F.count(F.lit(1)).alias("products"))
-    ranked = counted.withColumn(
-        "position", F.row_number().over(Window.partitionBy("facet").orderBy("value")).cast("int"))
+    ranked = sequence_within(counted, ["facet"], [F.col("value").asc()])
     totals = latest.agg(F.count(F.lit(1)).alias("products")).select(
         F.lit("total").alias("facet"), F.lit(None).cast("string").alias("value"),
         F.lit(0).alias("position"), "products")

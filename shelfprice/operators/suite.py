@@ -270,7 +270,8 @@ def suite_tables(t, as_of: str) -> dict[str, DataFrame]:
     fact = W.rebuild_price_facts(conformed)
     dsrc = W.dim_source(t.source_catalog, conformed)
     dprod = W.dim_product(conformed)
-    latest = W.product_latest(fact, dprod, t.source_catalog)
+    state = materialize(W.product_state(conformed, t.source_catalog))
+    latest = W.product_latest(state)
     metrics = W.category_metrics(latest)
     runs = R.current_runs(t.run_events, t.alert_log)
     out = {
@@ -288,7 +289,7 @@ def suite_tables(t, as_of: str) -> dict[str, DataFrame]:
         "rebuild_price_facts": fact,
         "product_latest": latest,
         "category_metrics": metrics,
-        "price_comparison": W.price_comparison(fact, latest, metrics),
+        "price_comparison": W.price_comparison(fact, state, metrics),
         "source_run_history": R.source_run_history(t.source_runs),
         "run_health": R.run_health(runs, t.source_runs, t.quality_results, as_of),
         "source_metrics": R.source_metrics(dsrc, t.source_runs, t.quality_results, fact, as_of),

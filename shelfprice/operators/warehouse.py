@@ -11,11 +11,12 @@ instead of one overloaded reducer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import product_key, title_case
-from ..session import broadcast_if_small
 from .sequence import sequence_within
 
 STAGED_COLUMNS = (
@@ -112,15 +113,13 @@ def stage_observations(raw: DataFrame, api_retailer: str = "api", web_retailer:
 def conform_observations(staged: DataFrame, mapping: DataFrame, rates: DataFrame) -> DataFrame:
     """Product key, canonical category, USD price, availability flag and UTC date.
 
-    Both reference tables are broadcast after a size check; the mapping is
-    reduced to one row per (source, label) first so that repeated mapping rows
-    cannot multiply observations.
+    The mapping is reduced to one row per (source, label) first so that
+    repeated mapping rows cannot multiply observations.  Spark picks the join
+    method from the measured sizes.
     """
-    canon = broadcast_if_small(
-        mapping.select("source", "source_category", "canonical_category")
-        .dropDuplicates(["source", "source_category"])
-    )
-    fx = broadcast_if_small(rates.select("currency", "usd_rate").dropDuplicates(["currency"]))
+    canon = mapping.select("source", "source_category", "canonical_category").dropDuplicates(
+        ["source", "source_category"])
+    fx = rates.select("currency", "usd_rate").dropDuplicates(["currency"])
     joined = (
         staged.join(canon, ["source", "source_category"], "left")
         .join(fx, ["currency"], "left")
@@ -195,53 +194,37 @@ def dim_product(conformed: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- latest state ----
 
-_LATEST_FACT_FIELDS = ("price", "currency", "price_usd", "availability", "is_available", "rating",
-                       "stock_quantity", "discount_pct", "observed_at")
-
-
-def latest_facts(fact: DataFrame) -> DataFrame:
-    """Each product's latest fact, chosen by a map-side combinable aggregate."""
-    return fact.groupBy("product_key").agg(
-        F.min_by(F.struct(*_LATEST_FACT_FIELDS), latest_first_key()).alias("f")
-    ).select("product_key", *[F.col(f"f.{c}").alias(c) for c in _LATEST_FACT_FIELDS])
+def _price_range() -> list[Column]:
+    """Lowest, highest and exact mean native price of a group of observations."""
+    mean = F.try_divide(F.sum("price"), F.count("price").cast("decimal(20,0)"))
+    return [F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+            F.round(mean, 2).cast("decimal(12,2)").alias("avg_price")]
 
 
-def product_latest(fact: DataFrame, products: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Current state per product: latest fact, descriptors and source name.
+def product_state(conformed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each product's latest observation, source name and price range, in one aggregation.
 
     Products whose source is not catalogued are dropped by the inner join.
+    The price marts all derive from this table, which has one row per product
+    however long the history is.
     """
-    names = broadcast_if_small(catalog.select(F.col("source").alias("source_key"),
-                                              F.col("display_name").alias("source_name")))
-    return (
-        latest_facts(fact)
-        .join(products, ["product_key"], "inner")
-        .join(names, ["source_key"], "inner")
-        .select(
-            "product_key", F.col("source_key").alias("source"), "source_name", "source_product_id",
-            "product_name", "brand", "category", "retailer", "price", "currency", "price_usd",
-            "availability", "is_available", "rating", "stock_quantity", "discount_pct", "product_url",
-            F.col("observed_at").alias("last_observed_at"), "first_observed_at", "observation_count",
-        )
-    )
-
-
-def product_latest_from_conformed(conformed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Same rows as ``product_latest`` in a single aggregation over conformed rows."""
-    fields = ["source", "source_product_id", "product_name", "brand", "category", "retailer",
-              "product_url", *_LATEST_FACT_FIELDS]
+    fields = ["source", "source_product_id", "product_name", "brand", "category", "retailer", "price",
+              "currency", "price_usd", "availability", "is_available", "rating", "stock_quantity",
+              "discount_pct", "product_url", "observed_at"]
     state = conformed.groupBy("product_key").agg(
         F.min_by(F.struct(*fields), latest_first_key()).alias("s"),
         F.min("observed_at").alias("first_observed_at"),
         F.count(F.lit(1)).alias("observation_count"),
-    )
-    names = broadcast_if_small(catalog.select("source", F.col("display_name").alias("source_name")))
-    flat = state.select("product_key", *[F.col(f"s.{c}").alias(c) for c in fields],
-                        "first_observed_at", F.col("observation_count").cast("bigint"))
-    return flat.join(names, ["source"], "inner").select(
-        *[c if c != "last_observed_at" else F.col("observed_at").alias("last_observed_at")
-          for c in LATEST_COLUMNS]
-    )
+        *_price_range(),
+    ).select("product_key", "s.*", "first_observed_at", "observation_count", "min_price", "max_price", "avg_price")
+    names = catalog.select("source", F.col("display_name").alias("source_name"))
+    return state.withColumnRenamed("observed_at", "last_observed_at").join(names, ["source"], "inner").select(
+        *LATEST_COLUMNS, "min_price", "max_price", "avg_price")
+
+
+def product_latest(state: DataFrame) -> DataFrame:
+    """Current state of every catalogued product."""
+    return state.select(*LATEST_COLUMNS)
 
 
 # ------------------------------------------------------------ price history ----
@@ -249,12 +232,7 @@ def product_latest_from_conformed(conformed: DataFrame, catalog: DataFrame) -> D
 def price_statistics(fact: DataFrame) -> DataFrame:
     """Min, max and exact mean native price and fact count per product."""
     return fact.groupBy("product_key").agg(
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        F.round(F.try_divide(F.sum("price"), F.count("price").cast("decimal(20,0)")), 2)
-        .cast("decimal(12,2)").alias("avg_price"),
-        F.count(F.lit(1)).alias("observation_count"),
-    )
+        *_price_range(), F.count(F.lit(1)).alias("observation_count"))
 
 
 def price_changes(fact: DataFrame) -> DataFrame:
@@ -276,36 +254,40 @@ def price_changes(fact: DataFrame) -> DataFrame:
     )
 
 
-def latest_two_prices(fact: DataFrame) -> DataFrame:
-    """Latest and previous native price per product.
+def previous_prices(fact: DataFrame) -> DataFrame:
+    """Native price of each product's last observation but one.
 
-    ``row_number() <= 2`` is planned with a partial group limit before the
-    shuffle, so at most two rows per product leave each map task.
+    The rank filter is planned with a partial group limit before the shuffle,
+    so at most two rows per product leave each map task.
     """
     w = Window.partitionBy("product_key").orderBy(*latest_order())
-    top = fact.select("product_key", "observed_at", "loaded_at", "observation_id", "price") \
-        .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= 2)
-    return top.groupBy("product_key").agg(
-        F.max(F.when(F.col("_r") == 1, F.col("price"))).alias("latest_price"),
-        F.max(F.when(F.col("_r") == 2, F.col("price"))).alias("previous_price"),
-    )
+    return (fact.select("product_key", "observed_at", "loaded_at", "observation_id", "price")
+            .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 2)
+            .select("product_key", F.col("price").alias("previous_price")))
 
 
 # ------------------------------------------------------------------- marts ----
 
-def exact_median(c: str, scale: int = 3) -> Column:
-    """Interpolated median, cast back to a decimal.
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Interpolated median of a decimal column per group, as ``median``; groups without values are left out.
 
-    Spark's exact ``percentile`` works in doubles; the true median of
-    two-decimal values has at most three decimals, so casting to scale 3
-    recovers it exactly before any further rounding.
+    Equal values are counted first.  The middle is then found from running
+    counts, so a group's values stream through a sort that can spill.
     """
-    return F.percentile(F.col(c), F.lit(0.5)).cast(f"decimal(24,{scale})")
+    counted = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
+    placed = counted.withColumn("_last", F.sum("_n").over(group.orderBy(value))).withColumn(
+        "_all", F.sum("_n").over(group))
+    holds_middle = (F.col("_last") * 2 >= F.col("_all")) & ((F.col("_last") - F.col("_n")) * 2 <= F.col("_all"))
+    middle = (F.min(value) + F.max(value)) * F.lit("0.5").cast("decimal(2,1)")
+    return placed.filter(holds_middle).groupBy(*keys).agg(middle.alias("median"))
 
 
 def category_metrics(latest: DataFrame) -> DataFrame:
     """Category profile over current product state."""
     n = F.count(F.lit(1))
+    medians = exact_medians(latest, ["category"], "price_usd").select(
+        "category", F.round("median", 2).cast("decimal(18,2)").alias("median_price_usd"))
     return latest.groupBy("category").agg(
         n.alias("product_count"),
         F.count_distinct("source").alias("source_count"),
@@ -313,7 +295,6 @@ def category_metrics(latest: DataFrame) -> DataFrame:
         F.count_distinct("brand").alias("brand_count"),
         F.round(F.try_divide(F.sum("price_usd"), F.count("price_usd").cast("decimal(20,0)")), 2)
         .cast("decimal(18,2)").alias("avg_price_usd"),
-        F.round(exact_median("price_usd"), 2).cast("decimal(18,2)").alias("median_price_usd"),
         F.min("price_usd").alias("min_price_usd"),
         F.max("price_usd").alias("max_price_usd"),
         F.round(F.count_if("is_available").cast("decimal(20,0)") / n.cast("decimal(20,0)"), 4)
@@ -321,31 +302,27 @@ def category_metrics(latest: DataFrame) -> DataFrame:
         F.round(F.try_divide(F.sum("rating"), F.count("rating").cast("decimal(20,0)")), 2)
         .cast("decimal(3,2)").alias("avg_rating"),
         F.max("last_observed_at").alias("last_observed_at"),
-    ).select(
+    ).join(medians, ["category"], "left").select(
         "category", F.col("product_count").cast("bigint"), F.col("source_count").cast("bigint"),
         "sources", F.col("brand_count").cast("bigint"), "avg_price_usd", "median_price_usd",
         "min_price_usd", "max_price_usd", "availability_ratio", "avg_rating", "last_observed_at",
     )
 
 
-def price_comparison(fact: DataFrame, latest: DataFrame, metrics: DataFrame) -> DataFrame:
+def price_comparison(fact: DataFrame, state: DataFrame, metrics: DataFrame) -> DataFrame:
     """Price now, change since the previous observation, and category index."""
     medians = metrics.select("category", F.col("median_price_usd").alias("category_median_price_usd"))
-    change = F.try_divide((F.col("latest_price") - F.col("previous_price")) * F.lit(100),
-                          F.col("previous_price"))
+    change = F.try_divide((F.col("price") - F.col("previous_price")) * F.lit(100), F.col("previous_price"))
     index = F.try_divide(F.col("price_usd"), F.col("category_median_price_usd"))
     return (
-        latest.drop("observation_count")
-        .join(latest_two_prices(fact), ["product_key"], "inner")
-        .join(price_statistics(fact), ["product_key"], "inner")
+        state.join(previous_prices(fact), ["product_key"], "left")
         .join(medians, ["category"], "left")
         .select(
             "product_key", "source", "product_name", "brand", "category", "retailer", "currency",
-            F.col("latest_price").cast("decimal(12,2)"),
+            F.col("price").cast("decimal(12,2)").alias("latest_price"),
             F.col("previous_price").cast("decimal(12,2)"),
             F.round(change, 2).cast("decimal(18,2)").alias("price_change_pct"),
-            "min_price", "max_price", "avg_price",
-            F.col("observation_count").cast("bigint"),
+            "min_price", "max_price", "avg_price", "observation_count",
             F.col("price_usd").alias("latest_price_usd"),
             "category_median_price_usd",
             F.round(index, 3).cast("decimal(18,3)").alias("category_price_index"),

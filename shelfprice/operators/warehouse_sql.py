@@ -2,7 +2,8 @@
 
 Each constant states one table the way a warehouse SQL model would, over
 views named like the stored tables (raw_observations, source_catalog,
-category_mapping, currency_rates).  They are written for DuckDB, with calendar
+category_mapping, currency_rates); the two marts at the end read the tables
+they derive from by name as well.  They are written for DuckDB, with calendar
 dates taken in UTC; tests run them side by side with the DataFrame jobs.
 Exact decimal means and medians are computed in whole cents so that no
 floating point enters the rounding.
@@ -64,49 +65,6 @@ SELECT observation_id, product_key, source, observed_at, observed_date, price, c
 FROM ({CONFORM_OBSERVATIONS_SQL})
 """
 
-DIM_SOURCE_SQL = f"""
-WITH per_source AS (
-  SELECT source, count(DISTINCT product_key) AS product_count,
-         min(observed_at) AS first_observed_at, max(observed_at) AS last_observed_at
-  FROM ({CONFORM_OBSERVATIONS_SQL}) GROUP BY source)
-SELECT c.source AS source_key, c.display_name, c.acquisition_method, c.base_url,
-       NULLIF(c.default_currency, '') AS default_currency, c.description,
-       CAST(COALESCE(p.product_count, 0) AS BIGINT) AS product_count,
-       p.first_observed_at, p.last_observed_at
-FROM source_catalog c LEFT JOIN per_source p ON p.source = c.source
-"""
-
-DIM_PRODUCT_SQL = f"""
-WITH ranked AS (
-  SELECT *,
-    row_number() OVER (PARTITION BY product_key
-                       ORDER BY observed_at DESC, loaded_at DESC, observation_id ASC) AS r,
-    min(observed_at) OVER (PARTITION BY product_key) AS first_observed_at,
-    count(*) OVER (PARTITION BY product_key) AS observation_count
-  FROM ({CONFORM_OBSERVATIONS_SQL}))
-SELECT product_key, source AS source_key, source_product_id, product_name, brand, category,
-       source_category, retailer, product_url, first_observed_at,
-       observed_at AS last_observed_at, CAST(observation_count AS BIGINT) AS observation_count
-FROM ranked WHERE r = 1
-"""
-
-PRODUCT_LATEST_SQL = f"""
-WITH ranked AS (
-  SELECT *,
-    row_number() OVER (PARTITION BY product_key
-                       ORDER BY observed_at DESC, loaded_at DESC, observation_id ASC) AS r,
-    min(observed_at) OVER (PARTITION BY product_key) AS first_observed_at,
-    count(*) OVER (PARTITION BY product_key) AS observation_count
-  FROM ({CONFORM_OBSERVATIONS_SQL}))
-SELECT r.product_key, r.source, c.display_name AS source_name, r.source_product_id,
-       r.product_name, r.brand, r.category, r.retailer, r.price, r.currency, r.price_usd,
-       r.availability, r.is_available, r.rating, r.stock_quantity, r.discount_pct, r.product_url,
-       r.observed_at AS last_observed_at, r.first_observed_at,
-       CAST(r.observation_count AS BIGINT) AS observation_count
-FROM ranked r JOIN source_catalog c ON c.source = r.source
-WHERE r.r = 1
-"""
-
 # p / q rounded half away from zero to the places of {unit} (such as 0.01), in
 # integer arithmetic: sign * floor((2|p| + |q| * unit) / (2|q| * unit)) * unit.
 _ROUND_RATIO = (
@@ -136,13 +94,13 @@ SELECT observation_id, product_key, observed_at, loaded_at, price, price_usd,
 FROM ({PRICE_FACTS_SQL})
 """
 
+# Over the view product_latest.
 CATEGORY_METRICS_SQL = f"""
-WITH latest AS ({PRODUCT_LATEST_SQL}),
-ordered AS (
+WITH ordered AS (
   SELECT category, CAST(price_usd * 100 AS BIGINT) AS cents,
          row_number() OVER (PARTITION BY category ORDER BY price_usd) AS i,
          count(*) OVER (PARTITION BY category) AS n
-  FROM latest WHERE price_usd IS NOT NULL),
+  FROM product_latest WHERE price_usd IS NOT NULL),
 medians AS (
   SELECT category,
     CAST(sign(sum(cents)) * ((abs(sum(cents)) + count(*) - 1) // count(*)) AS DECIMAL(38, 0)) AS two_mid
@@ -157,19 +115,18 @@ SELECT l.category, count(*) AS product_count, count(DISTINCT l.source) AS source
        AS DECIMAL(5, 4)) AS availability_ratio,
   CAST({_cent_mean('l.rating')} AS DECIMAL(3, 2)) AS avg_rating,
   max(l.last_observed_at) AS last_observed_at
-FROM latest l LEFT JOIN medians m ON m.category = l.category
+FROM product_latest l LEFT JOIN medians m ON m.category = l.category
 GROUP BY l.category
 """
 
+# Over the views product_latest and category_metrics and the stored tables.
 PRICE_COMPARISON_SQL = f"""
-WITH latest AS ({PRODUCT_LATEST_SQL}),
-changes AS ({PRICE_CHANGES_SQL}),
+WITH changes AS ({PRICE_CHANGES_SQL}),
 two AS (
   SELECT product_key, max(price) FILTER (WHERE recency_rank = 1) AS latest_price,
          max(price) FILTER (WHERE recency_rank = 2) AS previous_price
   FROM changes WHERE recency_rank <= 2 GROUP BY product_key),
-stats AS ({PRICE_STATISTICS_SQL}),
-metrics AS ({CATEGORY_METRICS_SQL})
+stats AS ({PRICE_STATISTICS_SQL})
 SELECT l.product_key, l.source, l.product_name, l.brand, l.category, l.retailer, l.currency,
   t.latest_price, t.previous_price,
   CAST(CASE WHEN t.previous_price <> 0 THEN {_ROUND_RATIO.format(
@@ -182,8 +139,8 @@ SELECT l.product_key, l.source, l.product_name, l.brand, l.category, l.retailer,
     p='CAST(l.price_usd * 100 AS BIGINT)', q='CAST(m.median_price_usd * 100 AS BIGINT)',
     unit='0.001')} END AS DECIMAL(18, 3)) AS category_price_index,
   l.last_observed_at
-FROM latest l
+FROM product_latest l
 JOIN two t ON t.product_key = l.product_key
 JOIN stats s ON s.product_key = l.product_key
-LEFT JOIN metrics m ON m.category = l.category
+LEFT JOIN category_metrics m ON m.category = l.category
 """

@@ -46,7 +46,8 @@ def layer_tables(raw: DataFrame, catalog: DataFrame, mapping: DataFrame, rates:
     fact = W.rebuild_price_facts(conformed)
     dsrc = W.dim_source(catalog, conformed)
     dprod = W.dim_product(conformed)
-    latest = W.product_latest(fact, dprod, catalog)
+    state = materialize(W.product_state(conformed, catalog))
+    latest = W.product_latest(state)
     metrics = W.category_metrics(latest)
     runs = R.current_runs(run_events, alert_log)
     return {
@@ -54,7 +55,7 @@ def layer_tables(raw: DataFrame, catalog: DataFrame, mapping: DataFrame, rates:
         "currency_rates": rates, "source_runs": source_runs, "quality_results": quality,
         "current_runs": runs, "stage_observations": staged, "conform_observations": conformed,
         "dim_source": dsrc, "dim_product": dprod, "rebuild_price_facts": fact, "product_latest": latest,
-        "category_metrics": metrics, "price_comparison": W.price_comparison(fact, latest, metrics),
+        "category_metrics": metrics, "price_comparison": W.price_comparison(fact, state, metrics),
         "source_run_history": R.source_run_history(source_runs),
         "run_health": R.run_health(runs, source_runs, quality, as_of),
         "source_metrics": R.source_metrics(dsrc, source_runs, quality, fact, as_of),

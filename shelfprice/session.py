@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every entry point relies on: UTC wall clock, adaptive execution with
 # skew splitting, and Arrow for the few pandas-backed steps.
@@ -19,9 +18,6 @@ SESSION_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
-# A reference table larger than this is joined without a broadcast hint.
-REFERENCE_BROADCAST_ROWS = 100_000
-
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings that results depend on (the UTC zone above all)."""
@@ -32,7 +28,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, app_name: str = "shelfprice",
                   shuffle_partitions: int | None = None) -> SparkSession:
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").config(
+        "spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     if master:
         builder = builder.master(master)
     for key, value in SESSION_SETTINGS.items():
@@ -76,20 +73,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used where one intermediate feeds many branches of a job (parsed pages,
     validated candidates).  The rows go to the cluster's shared checkpoint
-    folder, so a lost executor does not force recomputing the parse; without
-    a configured folder the frame is only persisted.
+    folder, so a lost executor does not force recomputing the parse, and Spark
+    deletes them once the frame is no longer in use; without a configured
+    folder the frame is only persisted.
     """
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist()
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = REFERENCE_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a reference table only after checking its row count is bounded.
-
-    The check reads at most ``max_rows + 1`` rows; a larger table is returned
-    as is and joined by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -10,11 +10,13 @@ from pathlib import Path
 import duckdb
 
 
-def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duck_rows(folder: str, sql: str, **views) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in sorted(Path(folder).glob("*.parquet")):
         con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
+    for name, df in views.items():
+        con.register(name, df.toArrow())
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 
@@ -33,9 +35,12 @@ def _norm(v):
     return v
 
 
-def assert_same_rows(df, folder: str, sql: str) -> int:
-    """Same column names in the same order and the same multiset of rows."""
-    cols, expected = duck_rows(folder, sql)
+def assert_same_rows(df, folder: str, sql: str, **views) -> int:
+    """Same column names in the same order and the same multiset of rows.
+
+    ``views`` are DataFrames that the statement reads by name beside the stored tables.
+    """
+    cols, expected = duck_rows(folder, sql, **views)
     assert list(df.columns) == list(cols)
     got = Counter(tuple(_norm(v) for v in row) for row in df.collect())
     want = Counter(tuple(_norm(v) for v in row) for row in expected)
