@@ -19,6 +19,7 @@ from .operators import artifacts as A
 from .operators import checks as C
 from .operators import contract as K
 from .operators import explorer as E
+from .operators import history as H
 from .operators import normalize as N
 from .operators import reports as P
 from .operators import runs as R
@@ -26,6 +27,7 @@ from .operators import suite as S
 from .operators import warehouse as W
 from .plans import daily as D
 from .plans import facts as FX
+from .plans import finish as PF
 from .plans import ingestion as I
 from .plans import sinks
 from .plans import warehouse_build as B
@@ -598,6 +600,40 @@ def recent_rejects(spark: SparkSession, folder: str, n: int = 20, source_run_id:
     return P.recent_rejects(_t(spark, folder).rejected_records, n, source_run_id)
 
 
+def reject_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return P.reject_causes(_t(spark, folder).rejected_records)
+
+
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    return H.product_history(_conformed(_t(spark, folder)))
+
+
+def category_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return H.category_price_trend(_conformed(_t(spark, folder)))
+
+
+def finish_runs(spark: SparkSession, folder: str, run_ids: Sequence[str] | None = None, as_of: str = AS_OF,
+                undeliverable: Sequence[str] = (), root: str | None = None) -> DataFrame:
+    """Finish open runs (or ``run_ids``), alert failed ones, and show the state of all runs."""
+    t = _t(spark, folder)
+    return PF.finish_runs(t.run_events, t.alert_log, t.source_runs, t.quality_results,
+                          root or new_output_root(spark, "finish"), as_of, run_ids, undeliverable)
+
+
+def append_quality_results(spark: SparkSession, folder: str, run_id: str | None = None, as_of: str = AS_OF,
+                           root: str | None = None) -> DataFrame:
+    """The quality results after one run, by default that of the newest delivery, has appended its outcomes."""
+    t = _t(spark, folder)
+    run_id = run_id or t.feed_rows.agg(
+        F.max_by("pipeline_run_id", F.struct("delivered_at", "pipeline_run_id"))).first()[0]
+    gate = reduce(DataFrame.unionByName, [r.outcomes for r in _all_ingest(t, as_of)])
+    suite = materialize(S.run_check_suite(spark, S.suite_tables(t, as_of), as_of))
+    broken = suite.filter("severity = 'critical' AND status = 'fail'").select("table_name").distinct().collect()
+    skipped = sorted(B.skipped_tables({r.table_name for r in broken}))
+    return PF.append_run_outcomes(t.quality_results, gate.filter(F.col("pipeline_run_id") == run_id), suite, skipped,
+                                  run_id, root or new_output_root(spark, "quality"), as_of)
+
+
 def pending_alerts(spark: SparkSession, folder: str, named: Sequence[str] = (), force: bool = False) -> DataFrame:
     t = _t(spark, folder)
     return R.pending_alerts(_runs(t), t.alert_log, named, force)

@@ -143,6 +143,25 @@ def recent_rejects(rejected: DataFrame, n: int = 20, source_run_id: str | None =
     return _ranked_top(rows, [F.col("rejected_at").desc(), F.col("reject_id").desc()], n)
 
 
+def reject_causes(rejects: DataFrame) -> DataFrame:
+    """Failing field and error type of each source's rejects, with counts, share of its rejects and time span.
+
+    A record counts once for each of its causes, however often it repeats one.
+    """
+    cause = F.transform(F.filter("errors", lambda e: e.isNotNull()), lambda e: F.struct(
+        F.coalesce(F.array_join(e["loc"], "."), F.lit("")).alias("field"),
+        F.coalesce(e["type"], F.lit("")).alias("error_type")))
+    totals = rejects.groupBy("source").agg(F.count(F.lit(1)).alias("total"))
+    counted = (rejects.select("source", "source_run_id", "rejected_at", F.explode(F.array_distinct(cause)).alias("c"))
+               .groupBy("source", "c.field", "c.error_type")
+               .agg(F.count(F.lit(1)).alias("rejects"), F.count_distinct("source_run_id").alias("batches"),
+                    F.min("rejected_at").alias("first_rejected_at"), F.max("rejected_at").alias("last_rejected_at")))
+    share = F.col("rejects").cast("decimal(20,0)") / F.col("total").cast("decimal(20,0)")
+    return counted.join(totals, ["source"]).select(
+        "source", "field", "error_type", "rejects", "batches", F.round(share, 4).cast("decimal(5,4)").alias("share"),
+        "first_rejected_at", "last_rejected_at")
+
+
 # ----------------------------------------------------------------- KPIs ----
 
 def overview_kpis(latest: DataFrame, fact: DataFrame, metrics: DataFrame, health: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def append_run_events(events: DataFrame, action: str, status: Column, event_at:
     ).select(*EVENT_COLUMNS).write.mode("append").parquet(path)
 
 
-def _with_history(stored: DataFrame, new: DataFrame) -> DataFrame:
+def with_history(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Stored rows and those of this run, in the stored table's columns."""
     return stored.unionByName(new.select(*[c for c in stored.columns if c in new.columns]), allowMissingColumns=True)
 
@@ -74,13 +74,13 @@ def daily_run(spark: SparkSession, t, root: str, as_of: str, expected: Sequence[
     failures = ingest_all(spark, t.landed, t.feed_rows, t.raw_observations, root, as_of, expected)
 
     new_raw = sinks.committed_raw(spark, root)
-    raw = _with_history(t.raw_observations, new_raw)
+    raw = with_history(t.raw_observations, new_raw)
     attempts = spark.read.parquet(f"{root}/source_runs")
     outcomes = spark.read.parquet(f"{root}/quality_results")
 
     tables = layer_tables(raw, t.source_catalog, t.category_mapping, t.currency_rates,
-                          _with_history(t.source_runs, attempts), t.run_events, t.alert_log,
-                          _with_history(t.quality_results, outcomes), as_of)
+                          with_history(t.source_runs, attempts), t.run_events, t.alert_log,
+                          with_history(t.quality_results, outcomes), as_of)
     build_warehouse(spark, tables, f"{root}/warehouse", as_of, results_root=root)
     sinks.append_quality_results(C.source_freshness(raw, as_of), root, as_of)
 

@@ -51,7 +51,7 @@ def known_hashes(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
 def append_quality_results(outcomes: DataFrame, root: str, as_of: str | None = None) -> str:
     """Append check outcomes from any layer to one table.
 
-    Result ids grow in the order of appending.  Outcomes without a time of their
+    Result ids grow in the order of appending, unless the outcomes bring their own.  Outcomes without a time of their
     own get ``as_of``, or else the present.
     """
     path = f"{root}/quality_results"
@@ -68,7 +68,8 @@ def append_quality_results(outcomes: DataFrame, root: str, as_of: str | None = N
                                                    else "string"))
     now = ts(as_of) if as_of else F.current_timestamp()
     df = df.withColumn("checked_at", F.coalesce("checked_at", now))
-    df = df.select((F.monotonically_increasing_id() + last + 1).alias("result_id"), *cols)
+    ids = F.col("result_id") if "result_id" in df.columns else F.monotonically_increasing_id() + last + 1
+    df = df.select(ids.alias("result_id"), *cols)
     df.write.mode("append").parquet(path)
     return path
 
