@@ -14,6 +14,7 @@ import pytest
 from shelfprice import jobs
 from shelfprice.operators import warehouse as W
 from shelfprice.operators import warehouse_sql as Q
+from shelfprice.plans.refresh import refresh_marts, write_marts
 
 from .sqlcheck import assert_same_rows
 
@@ -112,3 +113,17 @@ def test_medians_of_odd_even_and_repeated_values(spark):
                                "g string, v decimal(18,2)")
     got = {r.g: r["median"] for r in W.exact_medians(df, ["g"], "v").collect()}
     assert got == {"one": 3, "even": Decimal("1.505"), "odd": 2, "repeated": 1, "half": 5}
+
+
+def test_refresh_lists_what_a_load_changed(spark, observations, catalog, tmp_path):
+    earlier = observations.filter("observation_id IN ('b', 'c', 'f')")
+    stored = write_marts(earlier, catalog, f"{tmp_path}/old")
+    rows = refresh_marts(stored, observations, catalog, f"{tmp_path}/new").collect()
+    assert sorted(map(tuple, rows)) == [
+        ("category_metrics", "Games", "removed"), ("category_metrics", "Toys", "added"),
+        ("dim_product", "p1", "changed"), ("dim_product", "p2", "added"),
+        ("dim_source", "web", "changed"),
+        ("price_comparison", "p1", "changed"), ("price_comparison", "p2", "added"),
+        ("product_latest", "p1", "changed"), ("product_latest", "p2", "added")]
+    unchanged = refresh_marts(stored, earlier, catalog, f"{tmp_path}/same")
+    assert unchanged.count() == 0
