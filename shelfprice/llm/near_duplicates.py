@@ -57,7 +57,8 @@ def text_keys(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def shingles(keys: np.ndarray, words: np.ndarray, bounds: np.ndarray, length: int):
     """Every document's distinct shingles: document, hash and count, in that order.
 
-    A document shorter than a shingle has one, made of all its words.
+    A document shorter than a shingle has one, made of all its words.  A hash keeps
+    its upper 32 bits, whatever documents are read with it, and the others are zero.
     """
     counts = np.diff(bounds)
     doc = doc_index(bounds)
@@ -68,11 +69,11 @@ def shingles(keys: np.ndarray, words: np.ndarray, bounds: np.ndarray, length: in
     inside = np.flatnonzero(np.arange(len(hashes)) + length <= bounds[doc[:len(hashes)] + 1])
     doc = np.append(doc[inside], whole).astype(np.uint64)
     hashes = np.append(mix(hashes[inside]), keys[whole])
-    shift = np.uint64(max(1, int(len(counts)).bit_length()))
-    ordered = np.sort((doc << (np.uint64(64) - shift)) | (hashes >> shift))
+    half = np.uint64(32)
+    ordered = np.sort((doc << half) | (hashes >> half))
     first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
     weight = np.diff(np.append(first, len(ordered)))
-    return (ordered[first] >> (np.uint64(64) - shift)).astype(np.int64), ordered[first] << shift, weight
+    return (ordered[first] >> half).astype(np.int64), ordered[first] << half, weight
 
 
 def signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, documents: int, slots: int) -> np.ndarray:

@@ -1,6 +1,14 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shelfprice.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from shelfprice.llm.near_duplicates import (
+    BANDS,
+    ROWS,
+    SHINGLE_WORDS,
+    _sign,
+    drop_near_duplicates,
+    near_duplicate_classes,
+)
 
 from .data import SCHEMA, odd_documents, words
 
@@ -47,6 +55,14 @@ def test_large_group_of_near_copies(spark):
     assert classes.select("class_id", "class_size").distinct().collect() == [(0, 700)]
 
 
+def test_signature_is_the_same_among_few_and_many_documents():
+    text = " ".join(words(1, 200))
+    few, many = ([text], [text, *(f"short{i} text" for i in range(3_000))])
+    alone, among = (next(_sign(iter([pa.record_batch([pa.array(range(len(x))), pa.array(x)], ["id", "text"])]),
+                               BANDS, ROWS, SHINGLE_WORDS)).slice(0, 1).to_pylist() for x in (few, many))
+    assert alone == among
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     found = near_duplicate_classes(docs)
