@@ -31,6 +31,7 @@ from ..session import materialize
 
 CAPACITY = 2048
 END_ID = 1
+TEXT_END, TEXT_END_ID = "<|endoftext|>", 50256  # the vocabulary's own mark, which a text may hold
 RANKS = "byte_bpe_50k.tiktoken"
 
 # How byte-level BPE splits text into the pieces that it encodes on their own.
@@ -45,6 +46,15 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text; each end-of-text mark in it is one id, and what lies between is encoded on its own."""
+    first, *others = text.split(TEXT_END)
+    ids = encoding.encode_ordinary(first)
+    for part in others:
+        ids += [TEXT_END_ID, *encoding.encode_ordinary(part)]
+    return ids
+
+
 def cut(length: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
     """Cut a document into pieces: the length and the class of each, in order."""
     pieces = [(capacity, 1)] * (length // capacity)
@@ -67,7 +77,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, keep_id
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            ids = np.array([*encoding.encode_ordinary(text or ""), END_ID], "<u4")
+            ids = np.array([*encode(encoding, text or ""), END_ID], "<u4")
             start = 0
             for length, fits in cut(len(ids), capacity):
                 part = ids[start:start + length]

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from shelfprice.llm.packing import CAPACITY, END_ID, cut, pack_documents
+from shelfprice.llm.packing import CAPACITY, END_ID, RANKS, cut, encode, load_encoding, pack_documents
 
 from .data import SCHEMA, odd_documents, words
 
@@ -17,6 +17,14 @@ def test_cut_covers_every_length():
         assert all(n * fits <= CAPACITY for n, fits in pieces)
 
 
+def test_end_of_text_marks_are_one_id():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encoding = load_encoding(os.path.join(folder, RANKS))
+    for text in ("one  <|endoftext|>  two", "<|endoftext|><|endoftext|>\n", "a<|endoftext|>b <|endoftext|", ""):
+        assert encode(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def _check(docs, pieces):
     """Every id of every document lies in one piece, and sequences have no gaps."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
