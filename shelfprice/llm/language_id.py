@@ -24,8 +24,7 @@ from .text import Chunk, chunks
 
 SAMPLE_PER_LANGUAGE = 2_000
 TABLE_BITS = 18
-PASSES = 6
-MINOR = 0.01  # a document whose other languages all have less than this share is of one language
+PASSES = 8
 PENALTY = 1.0
 UNDETERMINED = "und"
 LANGUAGE_TYPE = "struct<name:string,share:double,all:array<string>>"
@@ -57,6 +56,20 @@ def _fit_shares(chance: np.ndarray, first: np.ndarray, share: np.ndarray) -> tup
     return share, np.add.reduceat(np.log(np.maximum(whole, 1e-30), dtype=np.float64), first)
 
 
+def _log_likelihood(chance: np.ndarray, first: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's log-likelihood at ``share``, less a constant, and a bound for that at any other proportions.
+
+    By Jensen's inequality no proportions gain more than the document's length
+    times the logarithm of the largest mean ratio of a language's chance to the
+    mixture's.
+    """
+    length = np.diff(np.append(first, len(chance)))
+    whole = np.maximum(np.einsum("ij,ij->i", chance, np.repeat(share, length, axis=0)), 1e-30)
+    likelihood = np.add.reduceat(np.log(whole, dtype=np.float64), first)
+    ratio = np.add.reduceat((chance + np.float32(1e-30)) / whole[:, None], first, dtype=np.float64)
+    return likelihood, likelihood + length * np.log(ratio.max(1) / length)
+
+
 @dataclass
 class LanguageModel:
     """Languages and the log-likelihood of each trigram in each of them."""
@@ -81,7 +94,9 @@ class LanguageModel:
         full, _ = _fit_shares(chance, first, np.full((len(filled), len(self.languages)), 1 / len(self.languages)))
         order = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
         chosen = (order == 0).astype(np.float32)
-        mixed = np.flatnonzero(np.sum(full >= MINOR, axis=1) > 1)
+        # Only where some mixture could outweigh the penalty of a second language are sets compared.
+        most = _log_likelihood(chance, first, full)[1]
+        mixed = np.flatnonzero(most - _log_likelihood(chance, first, chosen)[0] > PENALTY * np.log(length + 1))
         if len(mixed):
             inside = np.repeat(np.isin(np.arange(len(filled)), mixed), length)
             chance, length, full, order = chance[inside], length[mixed], full[mixed], order[mixed]
@@ -92,8 +107,6 @@ class LanguageModel:
                 share, likelihood = _fit_shares(chance, first, wider / wider.sum(1)[:, None])
                 likelihood = likelihood - PENALTY * (size - 1) * np.log(length + 1)
                 better = likelihood > score
-                if not better.any():
-                    break
                 best_share[better], score[better] = share[better], likelihood[better]
             chosen[mixed] = best_share
         shares[filled] = chosen
