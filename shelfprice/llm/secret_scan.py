@@ -5,10 +5,11 @@ long hexadecimal strings.  Every other long run of key characters is a
 candidate.  A convolutional network reads the candidate's characters and those
 around it, and says how likely it is a secret.
 
-The network is trained on findings: what the patterns found against the other
-candidates of a bounded sample of documents.  Half of the patterns' findings are
-shown without the text around them, so it learns how keys look and not only the
-names before them.  On findings kept back its outputs are calibrated, and the
+The network is trained on findings: what the patterns found in all documents
+against the other candidates of a sample of them.  As many texts have hardly any,
+ordinary words and numbers joined to runs of that length stand beside them.  Half
+of the patterns' findings are shown without the text around them, so it learns how
+keys look and not only the names before them.  On findings kept back its outputs are calibrated, and the
 threshold must still find ``RECALL`` of them.  Of the thresholds that do so with
 the fewest false alarms it takes the middle.
 """
@@ -24,11 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .labelled import draw, fit_logistic
+from ..session import materialize
+from .labelled import draw, fit_logistic, hashed_sample
 from .storage import schema_with
 
 SAMPLE_DOCUMENTS = 20_000
-OTHERS = 20  # candidates of one sampled document that stand against the findings
+OTHERS = 20  # candidates, and as many words, of one sampled document that stand against the findings
+JOINED = 5  # words in a run
+EXAMPLES = 100_000  # of each kind at most
+FEWEST = 5  # findings, of which one is kept back
 RECALL = 0.98
 BEFORE, WINDOW = 16, 64
 WIDTH, FILTERS = 5, 24
@@ -39,6 +44,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+WORD = re.compile(r"\w+")
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
@@ -56,6 +62,15 @@ def other_candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple
             if not any(start < m.end() and m.start() < end for start, _, end in known)]
 
 
+def joined_words(text: str, known: list[tuple[int, int, int]]) -> list[str]:
+    """Runs as long as a candidate, joined from words and numbers all over the text that no known span touches."""
+    spans = [m.span() for m in WORD.finditer(text)]
+    words = [text[low:high] for low, high in spans[::len(spans) // OTHERS + 1]
+             if not any(start < high and low < end for start, _, end in known)]
+    runs = ["".join(words[i:i + JOINED]) for i in range(0, len(words), JOINED)]
+    return [run for run in runs if len(run) >= 20]
+
+
 def window(text: str, start: int, end: int) -> bytes:
     """Character codes around a candidate: its own below 128, those of its context above."""
     low = start - BEFORE
@@ -65,6 +80,20 @@ def window(text: str, start: int, end: int) -> bytes:
     return bytes(codes)
 
 
+def examples(text: str, with_others: bool) -> set[tuple[bytes, int]]:
+    """Windows to learn from: 1 marks what the patterns find, 0 other candidates and joined words, if wanted."""
+    known = known_spans(text)
+    rows = set()
+    for start, _, end in known:
+        codes = window(text, start, end)
+        bare = bytes(c if c < 128 else 0 for c in codes)
+        rows.add((bare if sum(codes) % 2 else codes, 1))
+    if with_others:
+        rows |= {(window(text, *span), 0) for span in other_candidates(text, known)[:OTHERS]}
+        rows |= {(window(run, 0, len(run)), 0) for run in joined_words(text, known)}
+    return rows
+
+
 @dataclass
 class SecretModel:
     """One convolution over characters, the maximum of each filter, and a calibrated logistic output."""
@@ -91,9 +120,8 @@ def train(codes: np.ndarray, target: np.ndarray, steps: int = 400, batch: int =
     random = np.random.default_rng(seed)
     model = SecretModel(random.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32),
                         random.normal(0, 0.1, FILTERS + 1).astype(np.float32), np.array([1.0, 0.0]), 0.5)
-    order = random.permutation(len(codes))
-    kept, fitted = order[:len(order) // 5], order[len(order) // 5:]
-    sides = [fitted[target[fitted] == label] for label in (0, 1)]
+    mixed = [random.permutation(np.flatnonzero(target == label)) for label in (0, 1)]
+    kept, sides = np.concatenate([x[:len(x) // 5] for x in mixed]), [x[len(x) // 5:] for x in mixed]
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (model.filters, model.output)]
     for step in range(1, steps + 1):
         rows = np.concatenate([random.choice(side, batch // 2) for side in sides])
@@ -109,7 +137,9 @@ def train(codes: np.ndarray, target: np.ndarray, steps: int = 400, batch: int =
             second += 0.001 * (slope * slope - second)
             value -= 0.01 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     raw = model.pool(codes[kept])[0] @ model.output[:-1] + model.output[-1]
-    model.calibration = fit_logistic(raw[:, None], target[kept], np.ones(len(kept)), 0.1)
+    # Other runs far outnumber findings; both kinds weigh the same.
+    weight = len(kept) / 2 / np.bincount(target[kept], minlength=2)[target[kept]]
+    model.calibration = fit_logistic(raw[:, None], target[kept], weight, 0.1)
     chances = model.chance(codes[kept])
     secret, other = np.sort(chances[target[kept] == 1]), chances[target[kept] == 0]
     most, least = secret[int((1 - RECALL) * len(secret))], other.max(initial=0.5)
@@ -122,31 +152,31 @@ def train(codes: np.ndarray, target: np.ndarray, steps: int = 400, batch: int =
 
 def learn_secrets(docs: DataFrame, text: str = "text", documents: int = SAMPLE_DOCUMENTS,
                   seed: int = 0) -> SecretModel | None:
-    """Train on the findings of about ``documents`` documents; None if there are too few of either kind."""
+    """Train on the findings of all documents and the other text of about ``documents`` of them.
+
+    None if the patterns find fewer than ``FEWEST`` different secrets, or if there is no other text.
+    """
     share = documents / max(1, docs.count())
-    sample = docs.select(F.col(text).cast("string").alias("text"))
-    if share < 1:
-        sample = sample.filter(draw("text", seed=seed) < share)
+    plain = docs.select(F.col(text).cast("string").alias("text"))
 
-    def findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = set()
-            for content in batch.column(0).to_pylist():
-                known = known_spans(content or "")
-                for start, _, end in known:
-                    codes = window(content, start, end)
-                    bare = bytes(c if c < 128 else 0 for c in codes)
-                    rows.add((bare if sum(codes) % 2 else codes, 1))
-                rows |= {(window(content, *span), 0) for span in other_candidates(content or "", known)[:OTHERS]}
+            for content, sampled in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                rows |= examples(content or "", sampled)
             yield pa.record_batch([pa.array([r[0] for r in rows], pa.binary()),
                                    pa.array([r[1] for r in rows], pa.int32())], ["codes", "label"])
 
-    # The sample bounds what comes to the driver: a few dozen bytes for each finding.
-    found = sample.mapInArrow(findings, "codes binary, label int").distinct().orderBy("codes", "label").toArrow()
-    target = found["label"].to_numpy()
-    if min((target == 0).sum(), (target == 1).sum()) < 20:
+    rows = materialize(plain.select("text", (draw("text", seed=seed) < share).alias("sampled"))
+                       .mapInArrow(found, "codes binary, label int").distinct())
+    totals = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}  # two rows
+    if min(totals.get(0, 0), totals.get(1, 0)) < FEWEST:
         return None
-    return train(np.frombuffer(b"".join(found["codes"].to_pylist()), np.uint8).reshape(-1, WINDOW), target)
+    # A few dozen bytes for each of a bounded number of examples come to the driver.
+    sides = [hashed_sample(rows.filter(F.col("label") == label), EXAMPLES, totals[label], "codes", seed=seed)
+             .select("codes").toArrow()["codes"].to_pylist() for label in (0, 1)]
+    codes = np.frombuffer(b"".join(sides[0] + sides[1]), np.uint8).reshape(-1, WINDOW)
+    return train(codes, np.repeat([0, 1], [len(side) for side in sides]))
 
 
 def with_secrets(docs: DataFrame, model: SecretModel | None, text: str = "text", result: str = "secrets") -> DataFrame:
