@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
-    """``vec_id`` and ``vector`` (doubles) of the rows whose vector is complete and finite.
+def usable_vectors(table: DataFrame, key: str, vector: str, *more: str) -> DataFrame:
+    """``vec_id``, ``vector`` (doubles) and ``more`` columns of the rows whose vector is complete and finite.
 
     Rows with a NULL id, a NULL or empty vector, or a NULL or non-finite
     component are left out.  Rows repeated in full count once.
     """
     values = F.transform(F.col(vector), lambda x: x.cast("double"))
     wrong = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return (table.select(F.col(key).cast("long").alias("vec_id"), values.alias("vector"))
+    return (table.select(F.col(key).cast("long").alias("vec_id"), values.alias("vector"), *more)
             .filter(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & ~wrong).distinct())
 
 
