@@ -11,13 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .exact_search import top_inner_products
+from .hard_negatives import mine_hard_negatives
 from .language_id import learn_languages, with_language
 from .lm_scoring import score_documents
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_classes
 from .packing import pack_documents
+from .repeated_passages import remove_repeats
 from .secret_scan import learn_secrets, with_secrets
 from .sharding import assign_shards
+from .storage import Scratch
+from .token_alignment import align_tokenizers
 from .toxicity import learn_toxicity, with_toxicity
 from .vector_search import nearest_neighbours
 
@@ -119,3 +123,26 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _held_out(7, 2)
     return score_documents(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                                                    "train_tokens", "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's length, what repeats an earlier document, and a digest of the rest."""
+    with Scratch(spark, "repeats") as scratch:
+        kept = remove_repeats(_table(spark, folder, "documents"), scratch)
+        gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+        return kept.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                           F.sha2("kept", 256).alias("kept_sha256")).checkpoint()
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    return align_tokenizers(_table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth vector.
+
+    A seventh of the labels is moved to the next class, as noise that the mining has to bear.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, label)

@@ -20,11 +20,14 @@ class Scratch:
         self.spark = spark
         self.root = new_output_root(spark, job)
         self._tables = 0
+        self._names: list[str] = []
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *failure) -> None:
+        for name in self._names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
@@ -35,6 +38,14 @@ class Scratch:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def save_by(self, df: DataFrame, column: str, buckets: int) -> DataFrame:
+        """Like ``save``, but laid out so that later steps can group or join by ``column`` without a shuffle."""
+        self._tables += 1
+        name = f"{self.root.rsplit('/', 1)[-1].replace('-', '_')}_{self._tables}"
+        self._names.append(name)
+        df.write.bucketBy(buckets, column).option("path", f"{self.root}/{self._tables}").saveAsTable(name)
+        return self.spark.table(name)
+
 
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` has it."""
