@@ -12,8 +12,8 @@ always meets in one place:
    a prefix of the full length are equal strings, and the smallest id among them is their first.
 3. Each chunk gets one bit back for every string it sent and cuts out what is covered.
 
-A landmark that very many chunks hold could fill a shard with different surroundings.  Its
-strings are sent one by one and meet by their own hash instead, so they spread evenly.
+A landmark at the edge of a very common passage has different surroundings everywhere and could
+fill a shard.  Its strings are sent one by one and meet by their own hash instead, so they spread.
 """
 
 from __future__ import annotations
@@ -33,11 +33,12 @@ from .storage import Scratch
 from .suffix_array import common_prefixes, suffix_array
 from .text import chunks, mix
 
-CHUNK_BYTES = 32_000_000  # text of one chunk of documents
-SLICE_BYTES = 2_000_000  # text that is hashed at once
+CHUNK_BYTES = 8_000_000  # text of one chunk of documents
+SLICE_BYTES = 1_000_000  # text that is hashed at once
 BUCKET_BYTES = 64_000_000  # text per group of landmarks
-SHARD_BYTES = 2_000_000  # text of one suffix array
-HOT_CHUNKS = 64  # landmarks in more chunks than this are sent string by string
+SHARD_BYTES = 1_500_000  # text of one suffix array
+WIDE = 8  # a landmark with more different surroundings in a chunk counts as wide there
+HOT_CHUNKS = 64  # landmarks that are wide in more chunks than this are sent string by string
 
 _WORD = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -50,8 +51,10 @@ def _hashes(data: np.ndarray, size: int) -> np.ndarray:
     places = len(data) - size + 1
     total = np.zeros(places, np.uint64)
     for offset in (*range(0, size - 8, 8), size - 8):
-        total = (total ^ (total >> _HIGH)) * _WORD + words[offset:offset + places]
-    return mix(total)
+        total ^= total >> _HIGH
+        total += words[offset:offset + places]
+        total *= _WORD
+    return total
 
 
 def _first_smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -82,19 +85,21 @@ def find_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: in
         return Runs(*(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0, np.uint64))
     values = _hashes(data, size)
     landmark = _first_smallest(values, length - size + 1)
-    count = np.maximum(0, ends - starts - length + 1)
-    place = np.arange(count.sum()) + np.repeat(starts - (np.cumsum(count) - count), count)
-    document = np.repeat(np.arange(len(starts)), count)
-    landmark = landmark[place]
-    begins = np.flatnonzero(np.append(True, (landmark[1:] != landmark[:-1]) | (document[1:] != document[:-1]))[:len(place)])
-    last = np.append(begins[1:], len(place)) - 1
-    return Runs(document[begins], place[begins], place[last], values[landmark[begins]])
+    new = np.append(True, landmark[1:] != landmark[:-1])
+    new[starts[ends - starts >= length]] = True
+    begins = np.flatnonzero(new)
+    document = np.searchsorted(starts, begins, "right") - 1
+    last = np.minimum(np.append(begins[1:], len(landmark)) - 1, ends[document] - length)
+    inside = last >= begins
+    begins = begins[inside]
+    return Runs(document[inside], begins, last[inside], mix(values[landmark[begins]]))
 
 
 def _cut(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """The given byte ranges as an array of binary values."""
     offsets = np.append(0, np.cumsum(lengths))
-    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+    at = np.repeat((starts - offsets[:-1]).astype(np.int32), lengths)
+    at += np.arange(offsets[-1], dtype=np.int32)
     return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)),
                                                                   pa.py_buffer(data[at])])
 
@@ -124,15 +129,27 @@ class DocumentChunk:
         """The bucket in the upper half, the lower half of the hash below."""
         return ((hashes >> _HIGH) % np.uint64(self.buckets)) << _HIGH | (hashes & _LOW)
 
-    def landmarks(self) -> Iterator[tuple[int, bytes, bytes]]:
-        """For each bucket its landmarks in order, and one bit for each that several ids share."""
+    def _texts(self, chosen: np.ndarray) -> pa.DictionaryArray:
+        """The text around each of the chosen landmarks, equal text once."""
+        first = self.runs.first[chosen]
+        return _cut(self.whole.data, first, self.runs.last[chosen] - first + self.length).dictionary_encode()
+
+    def landmarks(self) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+        """For each bucket its landmarks in order, one bit for each that several ids share, and one for each wide one."""
         owner = self.owner[self.runs.document]
         least = np.full(len(self.codes), np.iinfo(np.int64).max)
         most = np.full(len(self.codes), np.iinfo(np.int64).min)
         np.minimum.at(least, self.code_of, owner)
         np.maximum.at(most, self.code_of, owner)
+        several = least < most
+        frequent = np.flatnonzero((np.bincount(self.code_of, minlength=len(self.codes)) > WIDE)[self.code_of])
+        texts = self._texts(frequent)
+        code = np.zeros(len(texts.dictionary), np.int64)
+        code[texts.indices.to_numpy()] = self.code_of[frequent]
+        wide = np.bincount(code, minlength=len(self.codes)) > WIDE
         for bucket, at in _by_bucket(self.codes >> _HIGH):
-            yield bucket, (self.codes[at] & _LOW).astype(np.uint32).tobytes(), np.packbits(least[at] < most[at]).tobytes()
+            yield (bucket, (self.codes[at] & _LOW).astype(np.uint32).tobytes(), np.packbits(several[at]).tobytes(),
+                   np.packbits(wide[at]).tobytes())
 
     def ask(self, replies: pa.Table) -> None:
         """Collect the strings with shared landmarks, equal text once, ordered by bucket and key."""
@@ -152,7 +169,7 @@ class DocumentChunk:
         key = self.runs.landmark[chosen]
         if single.any():
             at = self.first[single]
-            key[single] = _hashes(self.whole.data, self.length)[at] if len(at) else 0
+            key[single] = mix(_hashes(self.whole.data, self.length)[at])
         pieces = _cut(self.whole.data, self.first, self.strings + self.length - 1).dictionary_encode()
         piece = pieces.indices.to_numpy()
         owner = np.full(len(pieces.dictionary), np.iinfo(np.int64).max)
@@ -165,11 +182,15 @@ class DocumentChunk:
         self.piece, self.piece_owner, self.piece_code = place[piece], owner[order], code[order]
         self.pieces = pieces.dictionary.take(pa.array(order))
 
-    def questions(self) -> Iterator[tuple[int, bytes, bytes, pa.Array]]:
+    def questions(self) -> pa.Table:
         """For each bucket the keys, the smallest ids and the texts that it has to compare."""
-        for bucket, at in _by_bucket(self.piece_code >> _HIGH):
-            yield (bucket, (self.piece_code[at] & _LOW).astype(np.uint32).tobytes(), self.piece_owner[at].tobytes(),
-                   self.pieces[at])
+        found = list(_by_bucket(self.piece_code >> _HIGH))
+        keys = (self.piece_code & _LOW).astype(np.uint32)
+        edges = pa.array([0, *(at.stop for _, at in found)], pa.int32())
+        return pa.table({"bucket": pa.array([bucket for bucket, _ in found], pa.int64()),
+                         "keys": pa.array([keys[at].tobytes() for _, at in found], pa.binary()),
+                         "owners": pa.array([self.piece_owner[at].tobytes() for _, at in found], pa.binary()),
+                         "texts": pa.ListArray.from_arrays(edges, self.pieces.cast(pa.binary()))})
 
     def repeated(self, answers: pa.Table) -> np.ndarray:
         """Whether each byte of the chunk is covered by a string that starts in a document with a smaller id."""
@@ -187,7 +208,7 @@ class DocumentChunk:
         begins = (np.repeat(self.first, self.strings) + within)[gone]
         change[begins] += 1  # every start occurs once
         change[begins + self.length] -= 1
-        return np.cumsum(change[:-1]) > 0
+        return np.cumsum(change[:-1], dtype=np.int32) > 0
 
 
 def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -202,13 +223,14 @@ def _bits(packed: bytes, count: int) -> np.ndarray:
 
 
 def _shared_landmarks(table: pa.Table) -> pa.Table:
-    """For each chunk's landmarks in one bucket: whether several ids hold them, and whether very many chunks do."""
+    """For each chunk's landmarks in one bucket: whether several ids hold them, and whether very many chunks find them wide."""
     keys = [np.frombuffer(x, np.uint32) for x in table["keys"].to_pylist()]
-    many = [_bits(x, len(k)) for x, k in zip(table["several"].to_pylist(), keys, strict=True)]
+    several, wide = (np.concatenate([_bits(x, len(k)) for x, k in zip(table[c].to_pylist(), keys, strict=True)])
+                     for c in ("several", "wide"))
     values, place, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
     shared = count > 1
-    shared[place[np.concatenate(many)]] = True
-    hot = count > HOT_CHUNKS
+    shared[place[several]] = True
+    hot = np.bincount(place[wide], minlength=len(values)) > HOT_CHUNKS
     ends = np.cumsum([len(k) for k in keys])[:-1]
     packed = [[np.packbits(x).tobytes() for x in np.split(flags[place], ends)] for flags in (shared, hot)]
     return pa.table({"bucket": table["bucket"], "chunk": table["chunk"], "shared": packed[0], "hot": packed[1]})
@@ -252,23 +274,22 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
     least, key = np.full(count, np.iinfo(np.int64).max), np.zeros(count, np.uint32)
     np.minimum.at(least, piece, owner)
     key[piece] = keys
-    order = np.argsort(key, kind="stable")
     strings = pc.binary_length(texts.dictionary).to_numpy() - length + 1
     offsets = np.append(0, np.cumsum(strings))
-    first = np.empty(offsets[-1], np.int64)
-    # Shards of about equal size that never part equal keys.
-    key, total = key[order], np.cumsum(strings[order] + length)
-    start = 0
-    while start < count:
-        full = np.searchsorted(total, (total[start - 1] if start else 0) + SHARD_BYTES)
-        stop = int(np.searchsorted(key, key[min(full, count - 1)], "left" if full < count else "right"))
-        if stop <= start:
-            stop = int(np.searchsorted(key, key[start], "right"))
-        at = order[start:stop]
-        found = first_owners(texts.dictionary.take(pa.array(at)), least[at], length)
+    first = np.repeat(least, strings)
+    # A text that is the only one with its key has been merged with all its equals; the others are sorted,
+    # in shards of about equal size that never part equal keys.
+    _, same, texts_of_key = np.unique(key, return_inverse=True, return_counts=True)
+    order = np.flatnonzero(texts_of_key[same] > 1)
+    order = order[np.argsort(key[order], kind="stable")]
+    total = np.cumsum(strings[order] + length)
+    borders = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1])[:len(order)])
+    shard = (total[borders] - 1) // SHARD_BYTES
+    starts = borders[np.append(True, shard[1:] != shard[:-1])[:len(borders)]]
+    for at in np.split(order, starts[1:]) if len(order) else []:
         own = strings[at]
-        first[np.arange(own.sum()) + np.repeat(offsets[at] - (np.cumsum(own) - own), own)] = found
-        start = stop
+        first[np.arange(own.sum()) + np.repeat(offsets[at] - (np.cumsum(own) - own), own)] = first_owners(
+            texts.dictionary.take(pa.array(at)), least[at], length)
     own = strings[piece]
     within = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
     earlier = first[np.repeat(offsets[piece], own) + within] < np.repeat(owner, own)
@@ -294,7 +315,7 @@ RESULT = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>,
 def _without(chunk: DocumentChunk, gone: np.ndarray) -> pa.Table:
     """The columns of RESULT for each document, without the bytes that are ``gone``."""
     starts, ends = chunk.whole.starts, chunk.whole.ends
-    kept = np.append(0, np.cumsum(~gone))
+    kept = np.append(0, np.cumsum(~gone, dtype=np.int32))
     text = pa.Array.from_buffers(pa.large_binary(), len(starts), [
         None, pa.py_buffer(np.append(0, kept[ends]).astype(np.int64)), pa.py_buffer(chunk.whole.data[~gone])])
     filled = starts[ends > starts]
@@ -336,18 +357,16 @@ def remove_repeats(docs: DataFrame, scratch: Scratch, length: int = 50, text: st
 
     def landmarks(table: pa.Table) -> pa.Table:
         found = list(DocumentChunk(table, length, buckets).landmarks())
-        bucket, keys, several = zip(*found, strict=True) if found else ([], [], [])
+        bucket, *packed = zip(*found, strict=True) if found else ([], [], [], [])
         return pa.table({"bucket": pa.array(bucket, pa.int64()), "chunk": pa.array([table["chunk"][0].as_py()] * len(found),
-                         pa.int64()), "keys": pa.array(keys, pa.binary()), "several": pa.array(several, pa.binary())})
+                         pa.int64()), **{name: pa.array(bits, pa.binary()) for name, bits in
+                                         zip(("keys", "several", "wide"), packed, strict=True)}})
 
     def questions(table: pa.Table, replies: pa.Table) -> pa.Table:
         chunk = DocumentChunk(table, length, buckets)
         chunk.ask(replies)
-        found = list(chunk.questions())
-        bucket, keys, owners, texts = zip(*found, strict=True) if found else ([], [], [], [])
-        return pa.table({"bucket": pa.array(bucket, pa.int64()), "chunk": pa.array([table["chunk"][0].as_py()] * len(found),
-                         pa.int64()), "keys": pa.array(keys, pa.binary()), "owners": pa.array(owners, pa.binary()),
-                         "texts": pa.array([x.cast(pa.binary()) for x in texts], pa.list_(pa.binary()))})
+        found = chunk.questions()
+        return found.add_column(1, "chunk", pa.array([table["chunk"][0].as_py()] * len(found), pa.int64()))
 
     def remaining(table: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = DocumentChunk(table, length, buckets)
@@ -355,7 +374,7 @@ def remove_repeats(docs: DataFrame, scratch: Scratch, length: int = 50, text: st
         chunk.ask(shared)
         return _without(chunk, chunk.repeated(answers.filter(pc.is_valid(answers["earlier"]))))
 
-    found = by_chunk.applyInArrow(landmarks, "bucket long, chunk long, keys binary, several binary")
+    found = by_chunk.applyInArrow(landmarks, "bucket long, chunk long, keys binary, several binary, wide binary")
     replies = scratch.save(found.groupBy("bucket").applyInArrow(
         _shared_landmarks, "bucket long, chunk long, shared binary, hot binary"))
     asked = by_chunk.cogroup(replies.groupBy("chunk")).applyInArrow(

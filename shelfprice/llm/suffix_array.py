@@ -3,7 +3,9 @@
 A suffix is either smaller or larger than the one that starts a symbol later.  Once
 the leftmost smaller suffixes are in order, one walk up the array puts every larger
 suffix in its place and one walk down every smaller one.  Each walk handles a run of
-places at once: a run ends before the first place that the run itself fills.
+places at once: a run ends before the first place that the run itself fills.  The
+leftmost smaller suffixes are ordered by the same method over the names of their
+substrings, until few are left; those are sorted by prefixes of tripling length.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import numpy as np
 
 LEAST_RUN, LONGEST_RUN = 512, 1 << 17
+SHORT = 1 << 18  # texts up to this length aren't reduced any further; three ranks have to fit into 63 bits
 
 
 def _induce(array: np.ndarray, text: np.ndarray, wanted: np.ndarray, free: np.ndarray) -> None:
@@ -69,6 +72,21 @@ def _names(ordered: np.ndarray, text: np.ndarray, size: np.ndarray) -> np.ndarra
     return np.cumsum(~equal) - 1
 
 
+def _sort_short(text: np.ndarray) -> np.ndarray:
+    """All suffixes by prefixes of tripling length; a position's rank stands for what follows it."""
+    rank, span = text.astype(np.int64), 1
+    while True:
+        after = np.zeros(len(text) + 2 * span, np.int64)
+        after[:len(text)] = rank + 1
+        key = (rank * (len(text) + 1) + after[span:-span]) * (len(text) + 1) + after[2 * span:]
+        array = np.argsort(key)
+        key = key[array]
+        rank[array] = np.cumsum(np.append(False, key[1:] != key[:-1]))
+        if rank[array[-1]] == len(text) - 1:
+            return array.astype(np.int32)
+        span *= 3
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of ``text`` in order.
 
@@ -92,7 +110,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     if names[-1] + 1 < len(names):
         reduced = np.empty(len(names), np.int32)
         reduced[number[ordered]] = names
-        ordered = leftmost[suffix_array(reduced)]
+        ordered = leftmost[_sort_short(reduced) if len(reduced) <= SHORT else suffix_array(reduced)]
     return _sort_by(ordered, text, smaller, ends)
 
 

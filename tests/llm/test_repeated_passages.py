@@ -14,7 +14,9 @@ from shelfprice.llm.suffix_array import common_prefixes, suffix_array
 from .data import SCHEMA, odd_documents, words
 
 
-def test_suffixes_are_sorted_and_their_prefixes_measured():
+@pytest.mark.parametrize("short", [0, 1 << 18])
+def test_suffixes_are_sorted_and_their_prefixes_measured(monkeypatch, short):
+    monkeypatch.setattr("shelfprice.llm.suffix_array.SHORT", short)
     rng = np.random.default_rng(1)
     for i in range(600):
         part = rng.integers(1, rng.integers(2, 7), rng.integers(0, 50))
@@ -58,8 +60,9 @@ def found(spark, docs, length=50):
     return sorted([(r.doc_id, r.n_bytes, [tuple(s) for s in r.removed], bytes(r.kept)) for r in rows], key=str)
 
 
-@pytest.mark.parametrize("hot_chunks", [64, 1])
+@pytest.mark.parametrize("hot_chunks", [64, 1, 0])
 def test_equals_a_search_of_every_string(spark, monkeypatch, hot_chunks):
+    monkeypatch.setattr(repeated_passages, "WIDE", hot_chunks)
     monkeypatch.setattr(repeated_passages, "HOT_CHUNKS", hot_chunks)
     draw = random.Random(5)
     passages = [" ".join(words(seed, 12)) for seed in range(4)] + ["ab" * 60, "é" * 40, "x" * 49]
