@@ -27,6 +27,11 @@ QUERY_BLOCK = 1_024
 ROUNDING = 1e-6  # widens the bounds by more than floating point can be wrong
 
 
+def products(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of ``query`` with these rows, which are only copied together where they are few."""
+    return vectors[rows] @ query if 4 * len(rows) < len(vectors) else (vectors @ query)[rows]
+
+
 @dataclass
 class Summaries:
     """Means and deviations of all segments, scaled so that bounds are plain matrix products."""
@@ -45,29 +50,31 @@ class Summaries:
 
     def bounds(self, rows: np.ndarray, query: Summaries, at: int) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest score that each row can have with one query."""
-        centre = self.means[rows] @ query.means[at]
-        spread = self.deviations[rows] @ query.deviations[at]
+        centre = products(self.means, rows, query.means[at])
+        spread = products(self.deviations, rows, query.deviations[at])
         return centre - spread, centre + spread
 
 
-def best_between(levels: list[tuple[Summaries, Summaries]], queries: np.ndarray, candidates: np.ndarray, at: int,
-                 rows: np.ndarray, k: int, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` highest scores from ``low`` to ``high`` of query ``at`` among ``rows``, ties to the first row."""
+def best_within(levels: list[tuple[Summaries, Summaries]], queries: np.ndarray, candidates: np.ndarray, at: int,
+                rows: np.ndarray, k: int, ranges: list[tuple[float, float]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each range the ``k`` highest scores in it of query ``at`` among ``rows``, ties to the first row."""
     for query, summary in levels:
         least, most = summary.bounds(rows, query, at)
-        floor = low
-        sure = least[(least >= low) & (most <= high)]
-        if len(sure) >= k:
-            floor = np.partition(sure, len(sure) - k)[len(sure) - k]
-        rows = rows[(most >= floor) & (least <= high)]
-    scores = candidates[rows] @ queries[at]
-    inside = (scores >= low) & (scores <= high)
-    rows, scores = rows[inside], scores[inside]
-    if len(rows) > k:
-        top = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
-        rows, scores = rows[top], scores[top]
-    order = np.lexsort((rows, -scores))[:k]
-    return rows[order], scores[order]
+        wanted = np.zeros(len(rows), bool)
+        for low, high in ranges:
+            sure = least[(least >= low) & (most <= high)]
+            floor = np.partition(sure, len(sure) - k)[len(sure) - k] if len(sure) >= k else low
+            wanted |= (most >= floor) & (least <= high)
+        rows = rows[wanted]
+    scores = products(candidates, rows, queries[at])
+    found = []
+    for low, high in ranges:
+        inside = np.flatnonzero((scores >= low) & (scores <= high))
+        if len(inside) > k:
+            inside = inside[scores[inside] >= np.partition(scores[inside], len(inside) - k)[len(inside) - k]]
+        inside = inside[np.lexsort((rows[inside], -scores[inside]))[:k]]
+        found.append((rows[inside], scores[inside]))
+    return found
 
 
 POSITIVE = "anchor_id long, vec_id long, score long"
@@ -92,21 +99,23 @@ def search_block(anchors: pa.Table, candidates: pa.Table, k: int, shares: tuple[
         ids, labels = candidates["vec_id"].to_numpy(), candidates["label"].to_pylist()
         _, labels = np.unique(np.array([*labels, *anchors["label"].to_pylist()]), return_inverse=True)
         weights, queries = matrix(candidates["weights"], np.int64), matrix(anchors["weights"], np.int64)
+        if weights.shape[1] * float(np.abs(weights).max()) * float(np.abs(queries).max()) < 2 ** 53:
+            weights, queries = weights.astype(float), queries.astype(float)  # exact, and much faster to multiply
         levels = [(Summaries.of(queries, n), Summaries.of(weights, n)) for n in SEGMENTS]
         positives = anchors["positives"].to_pylist() if shares else None
         for at, anchor in enumerate(anchors["vec_id"].to_numpy()):
             same = labels[:len(ids)] == labels[len(ids) + at]
             if not shares:
-                rows, scores = best_between(levels, queries, weights, at, np.flatnonzero(same & (ids != anchor)), k,
-                                            -np.inf, np.inf)
-                out.append(np.stack([np.full(len(rows), anchor), ids[rows], scores], axis=1))
+                rows, scores = best_within(levels, queries, weights, at, np.flatnonzero(same & (ids != anchor)), k,
+                                           [(-np.inf, np.inf)])[0]
+                out.append(np.stack([np.full(len(rows), anchor), ids[rows], scores.astype(np.int64)], axis=1))
                 continue
-            others = np.flatnonzero(~same & (ids != anchor))
-            for positive in positives[at]:
-                low, high = (share * positive["score"] for share in shares)
-                rows, scores = best_between(levels, queries, weights, at, others, k, -(-low // 100), high // 100)
+            ranges = [(-(-shares[0] * positive["score"] // 100), shares[1] * positive["score"] // 100)
+                      for positive in positives[at]]
+            best = best_within(levels, queries, weights, at, np.flatnonzero(~same & (ids != anchor)), k, ranges)
+            for positive, (rows, scores) in zip(positives[at], best, strict=True):
                 fixed = np.full((len(rows), 3), [anchor, positive["vec_id"], positive["score"]], np.int64)
-                out.append(np.column_stack([fixed, ids[rows], scores]))
+                out.append(np.column_stack([fixed, ids[rows], scores.astype(np.int64)]))
     found = np.concatenate(out).astype(np.int64) if out else np.zeros((0, len(names)), np.int64)
     return pa.table(dict(zip(names, found.T.copy(), strict=True)))
 

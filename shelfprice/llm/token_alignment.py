@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -182,16 +183,37 @@ def align_chunk(tokenizers: TokenizerPair, texts: pa.Array) -> list[tuple]:
     return out
 
 
+GROUP_BYTES = 32_000_000  # text of the documents whose counts are looked up together
+RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
+          "groups_sha256 string")
+
+
 def _align(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     tokenizers = load_pair(folder)
     types = [pa.int64()] * 5 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
-    names = [column.split()[0] for column in ALIGNED.split(", ")]
+    names = ["part", *(column.split()[0] for column in ALIGNED.split(", "))]
+    first, done = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
         texts = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
         for chunk in chunks(texts, CHUNK_BYTES):
+            part = pa.array([first + done // GROUP_BYTES] * chunk.documents, pa.int64())
+            done += len(chunk.data)
             ids = batch.column(0).slice(chunk.first, chunk.documents)
             columns = zip(*align_chunk(tokenizers, texts.slice(chunk.first, chunk.documents)), strict=True)
-            yield pa.record_batch([ids, *(pa.array(x, t) for x, t in zip(columns, types[1:], strict=True))], names)
+            yield pa.record_batch([part, ids, *(pa.array(x, t) for x, t in zip(columns, types[1:], strict=True))], names)
+
+
+def _add_counts(table: pa.Table, counts: pa.Table) -> pa.Table:
+    """The columns of RESULT from those of ALIGNED and the counts of all their pairs."""
+    counts = counts.sort_by("pair")
+    pairs, times = (table[c].combine_chunks() for c in ("pairs", "times"))
+    bounds = np.append(0, np.cumsum(pc.list_value_length(pairs).to_numpy(zero_copy_only=False)))
+    at = np.searchsorted(counts["pair"].to_numpy(), pairs.flatten().to_numpy())
+    times = times.flatten().to_numpy().astype(np.int64)
+    for name, weight in (("n_best", "best"), ("count_sum", "count")):
+        total = np.append(0, np.cumsum(times * counts[weight].to_numpy().astype(np.int64)[at]))[bounds]
+        table = table.append_column(name, pa.array(np.diff(total)))
+    return table.select([column.split()[0] for column in RESULT.split(", ")])
 
 
 def align_tokenizers(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -209,22 +231,20 @@ def align_tokenizers(docs: DataFrame, text: str = "text", key: str = "doc_id",
     tokens: zeros and an empty digest.  Repeated rows each count, and a NULL id stays
     NULL.  An empty table gives no rows.  ``tokenizer_dir`` holds the vocabularies on
     every machine; it defaults to the environment's TOKENIZER_DIR.
+
+    Documents are stored in parts of a bounded size, and each part looks up every pair
+    once, however many of its documents link it.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    spark = docs.sparkSession
     plain = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    with Scratch(docs.sparkSession, "alignment") as scratch:
-        aligned = scratch.save(plain.mapInArrow(lambda batches: _align(batches, folder), ALIGNED)
-                               .withColumn("row", F.monotonically_increasing_id()))
-        pairs = aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").count()
+    with Scratch(spark, "alignment") as scratch:
+        aligned = scratch.save_by(plain.mapInArrow(lambda batches: _align(batches, folder), f"part long, {ALIGNED}"),
+                                  "part", int(spark.conf.get("spark.sql.shuffle.partitions")))
+        pairs = aligned.select("part", F.explode("pairs").alias("pair"))
         same_a = Window.partitionBy(F.shiftright("pair", 32))
         # Written, so that Spark knows the size and broadcasts the counts only while they are small.
-        counts = scratch.save(pairs.withColumn("best", F.col("count") == F.max("count").over(same_a)))
-        links = aligned.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link"))
-        links = links.select("row", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
-        sums = links.join(counts, "pair").groupBy("row").agg(
-            F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
-            F.sum(F.col("times") * F.col("count")).alias("count_sum"))
-        known = aligned.drop("pairs", "times").join(sums, "row", "left")
-        return known.select("doc_id", "n_a", "n_b", "n_groups", "n_links",
-                            F.coalesce("n_best", F.lit(0)).alias("n_best"),
-                            F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256").checkpoint()
+        counts = scratch.save(pairs.groupBy("pair").count()
+                              .withColumn("best", (F.col("count") == F.max("count").over(same_a)).cast("int")))
+        wanted = pairs.distinct().join(counts, "pair").withColumnRenamed("part", "of")
+        return aligned.groupBy("part").cogroup(wanted.groupBy("of")).applyInArrow(_add_counts, RESULT).checkpoint()
