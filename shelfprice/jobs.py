@@ -9,6 +9,7 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from .operators import reports as P
 from .operators import runs as R
 from .operators import suite as S
 from .operators import warehouse as W
+from .plans import attempts as AT
 from .plans import daily as D
 from .plans import facts as FX
 from .plans import finish as PF
@@ -407,22 +409,37 @@ def derive_product_slugs(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------- ingestion ----
 
 def _ingest_job(spark: SparkSession, folder: str, source: str, as_of: str, max_reject_ratio: float,
-                min_rows: int, root: str | None = None) -> DataFrame:
+                min_rows: int, root: str | None = None, feed_rows: DataFrame | None = None) -> DataFrame:
     """Ingest one source and append its rows, rejects, outcomes and attempts under ``root``.
 
-    A later run with the same ``root`` skips what is stored there; without one
-    the output goes to a fresh folder.
+    A later run with the same ``root`` skips what is stored there and records its
+    attempts under ids of their own; without one the output goes to a fresh folder.
     """
     t = _t(spark, folder)
     root = root or new_output_root(spark, f"ingest_{source}")
-    stored = sinks.known_hashes(spark, t.raw_observations, root)
-    result = I.ingest_source(source, t.landed, t.feed_rows, stored, as_of, max_reject_ratio, min_rows)
-    attempts = materialize(result.source_runs)
-    sinks.write_raw(result.new_rows, root)
-    sinks.write_rejects(result.rejects, root)
-    sinks.append_quality_results(result.outcomes, root)
-    sinks.write_source_runs(attempts, root)
-    return attempts.select(*I.SOURCE_RUN_OUTPUT)
+    if feed_rows is None and source == "dataset":
+        feed_rows = t.feed_rows
+    checked = I.check(I.extract_source(source, t.landed, feed_rows), as_of, max_reject_ratio, min_rows)
+    attempts = AT.begin(checked.batches, root, keep_first_id=True)
+    result = I.load(checked, AT.known_hashes(spark, t.raw_observations, root), as_of, max_reject_ratio, min_rows)
+    runs = materialize(result.source_runs)
+    AT.write_rows(result, attempts, root)
+    AT.end(replace(result, source_runs=runs), attempts, root)
+    return runs.select(*I.SOURCE_RUN_OUTPUT)
+
+
+def rerun_ingestion_of(spark: SparkSession, folder: str, feed_rows: DataFrame, as_of: str = AS_OF,
+                       root: str | None = None) -> DataFrame:
+    """Ingest all batches three times, the first time interrupted, and report every attempt.
+
+    ``feed_rows`` are the records of the delivered files.
+    """
+    t = _t(spark, folder)
+    root = root or new_output_root(spark, "rerun")
+    sources = {source: I.check(I.extract_source(source, t.landed, feed_rows), as_of) for source in D.EXPECTED}
+    for interrupted in (True, False, False):
+        AT.attempt_all(spark, sources, t.raw_observations, root, as_of, interrupted)
+    return AT.attempt_report(spark, root)
 
 
 def ingest_api_pages(spark: SparkSession, folder: str, as_of: str = AS_OF, max_reject_ratio: float = 0.2,
@@ -436,8 +453,9 @@ def ingest_web_pages(spark: SparkSession, folder: str, as_of: str = AS_OF, max_r
 
 
 def ingest_dataset_feed(spark: SparkSession, folder: str, as_of: str = AS_OF, max_reject_ratio: float = 0.2,
-                        min_rows: int = 1, root: str | None = None) -> DataFrame:
-    return _ingest_job(spark, folder, "dataset", as_of, max_reject_ratio, min_rows, root)
+                        min_rows: int = 1, root: str | None = None, feed_rows: DataFrame | None = None) -> DataFrame:
+    """Ingest ``feed_rows``, as read from the delivered CSV files, or else the stored feed table."""
+    return _ingest_job(spark, folder, "dataset", as_of, max_reject_ratio, min_rows, root, feed_rows)
 
 
 def _all_ingest(t: Tables, as_of: str, max_reject_ratio: float = 0.2, min_rows: int = 1):

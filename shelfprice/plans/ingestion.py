@@ -149,9 +149,22 @@ def extract_dataset(feed_rows: DataFrame) -> Extraction:
 
 # ------------------------------------------------------------------ ingest ----
 
-def ingest(extraction: Extraction, raw: DataFrame, as_of: str, max_reject_ratio: float = 0.2,
-           min_rows: int = 1) -> IngestResult:
-    """Validate, deduplicate, gate and select the rows to append for every batch."""
+@dataclass
+class Checked:
+    """Validated and gated batches, before anything is compared with stored rows.
+
+    ``candidates`` holds one row per content hash of every admitted batch.
+    """
+    batches: DataFrame
+    sound: DataFrame
+    validated: DataFrame
+    hashed: DataFrame
+    gated: DataFrame
+    candidates: DataFrame
+
+
+def check(extraction: Extraction, as_of: str, max_reject_ratio: float = 0.2, min_rows: int = 1) -> Checked:
+    """Validate, deduplicate and gate every batch."""
     # What every output of the job is derived from is computed once.
     batches = materialize(extraction.batches)
     facts = ("source_run_id", "pipeline_run_id", "source", "batch_at")
@@ -178,19 +191,37 @@ def ingest(extraction: Extraction, raw: DataFrame, as_of: str, max_reject_ratio:
     ).otherwise(F.lit(0)).cast(RESULT_TYPE)
     gated = materialize(counts.withColumn("reject_ratio", ratio).withColumn(
         "admitted", (F.col("rows_extracted") >= min_rows) & (F.col("reject_ratio") <= F.lit(max_reject_ratio))))
-
     admitted = gated.filter("admitted").select("source_run_id", "batch_at")
-    candidates = dedup.join(admitted, ["source_run_id"], "inner")
-    stored = raw.select("record_hash").join(candidates.select("record_hash").distinct(), ["record_hash"],
-                                            "left_semi")
-    fresh = candidates.join(stored, ["record_hash"], "left_anti")
+    return Checked(batches, sound, validated, hashed, gated, dedup.join(admitted, ["source_run_id"], "inner"))
+
+
+def unseen(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Candidates whose hash ``stored`` doesn't hold; only matching hashes of the large side are moved."""
+    known = stored.select("record_hash").join(candidates.select("record_hash").distinct(), ["record_hash"],
+                                              "left_semi")
+    return candidates.join(known, ["record_hash"], "left_anti")
+
+
+def raw_rows(hashed: DataFrame, chosen: DataFrame, as_of: str) -> DataFrame:
+    """The chosen records (by batch, number and hash) as rows of the raw layer."""
+    return hashed.join(chosen, ["source_run_id", "record_seq", "record_hash"], "inner").select(
+        "record_hash", "source_run_id", "pipeline_run_id", "source", "source_product_id", "product_name",
+        "brand", "category", "price", "currency", "availability", "rating", "product_url", "observed_at",
+        ts(as_of).alias("ingested_at"), ts(as_of).alias("loaded_at"), "source_url", "raw_payload")
+
+
+def load(checked: Checked, raw: DataFrame, as_of: str, max_reject_ratio: float = 0.2,
+         min_rows: int = 1) -> IngestResult:
+    """Select the rows to append for every batch: the admitted hashes that ``raw`` doesn't hold."""
+    zero = F.lit(0).cast("bigint")
+    fresh = unseen(checked.candidates, raw)
     winners = materialize(fresh.groupBy("record_hash").agg(
         F.min_by(F.struct("source_run_id", "record_seq"), F.struct("batch_at", "source_run_id")).alias("w")
     ).select("record_hash", F.col("w.source_run_id").alias("source_run_id"),
              F.col("w.record_seq").alias("record_seq")))
     loaded = winners.groupBy("source_run_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
 
-    full = gated.join(loaded, ["source_run_id"], "left").withColumn(
+    full = checked.gated.join(loaded, ["source_run_id"], "left").withColumn(
         "rows_loaded", F.when(F.col("admitted"), F.coalesce("rows_loaded", zero)).otherwise(zero).cast("bigint"))
     full = full.withColumn("rows_duplicate", F.when(F.col("admitted"), F.col("rows_valid") - F.col("rows_loaded"))
                            .otherwise(zero).cast("bigint"))
@@ -200,13 +231,17 @@ def ingest(extraction: Extraction, raw: DataFrame, as_of: str, max_reject_ratio:
     counts_out = full.select("source_run_id", "source", "rows_extracted", "rows_valid", "rows_rejected",
                              "rows_loaded", "rows_duplicate", "in_batch_duplicates")
     outcomes = gate_outcomes(full, max_reject_ratio, min_rows, as_of)
-    runs = source_run_rows(batches, full, as_of, max_reject_ratio)
-    new_rows = hashed.join(winners, ["source_run_id", "record_seq", "record_hash"], "inner").select(
-        "record_hash", "source_run_id", "pipeline_run_id", "source", "source_product_id", "product_name",
-        "brand", "category", "price", "currency", "availability", "rating", "product_url", "observed_at",
-        ts(as_of).alias("ingested_at"), ts(as_of).alias("loaded_at"), "source_url", "raw_payload")
-    rejects = K.split_rejects(validated.join(sound.select("source_run_id"), ["source_run_id"], "left_semi"), as_of)
-    return IngestResult(runs, counts_out, outcomes, new_rows, rejects, validated)
+    runs = source_run_rows(checked.batches, full, as_of, max_reject_ratio)
+    new_rows = raw_rows(checked.hashed, winners, as_of)
+    rejects = K.split_rejects(checked.validated.join(checked.sound.select("source_run_id"), ["source_run_id"],
+                                                     "left_semi"), as_of)
+    return IngestResult(runs, counts_out, outcomes, new_rows, rejects, checked.validated)
+
+
+def ingest(extraction: Extraction, raw: DataFrame, as_of: str, max_reject_ratio: float = 0.2,
+           min_rows: int = 1) -> IngestResult:
+    """Validate, deduplicate, gate and select the rows to append for every batch."""
+    return load(check(extraction, as_of, max_reject_ratio, min_rows), raw, as_of, max_reject_ratio, min_rows)
 
 
 def gate_outcomes(full: DataFrame, max_reject_ratio: float, min_rows: int, as_of: str) -> DataFrame:
@@ -266,16 +301,19 @@ SOURCE_RUN_OUTPUT = ("source_run_id", "pipeline_run_id", "source", "status", "ro
                      "rows_loaded", "rows_duplicate", "rows_rejected", "error_type")
 
 
+def extract_source(source: str, landed: DataFrame | None, feed_rows: DataFrame | None, **options) -> Extraction:
+    """All batches of one source, before validation."""
+    if source == "api":
+        return extract_api(landed, options.get("max_pages", 20), options.get("base_url", N.API_BASE_URL))
+    if source == "web":
+        return extract_web(landed, options.get("wanted", WP.WANTED_CATEGORIES),
+                           options.get("max_pages", 3), options.get("agent", WP.CRAWLER_AGENT))
+    if source == "dataset":
+        return extract_dataset(feed_rows)
+    raise ValueError(f"unknown source {source!r}")
+
+
 def ingest_source(source: str, landed: DataFrame | None, feed_rows: DataFrame | None, raw: DataFrame,
                   as_of: str, max_reject_ratio: float = 0.2, min_rows: int = 1, **options) -> IngestResult:
     """Ingest all batches of one source."""
-    if source == "api":
-        extraction = extract_api(landed, options.get("max_pages", 20), options.get("base_url", N.API_BASE_URL))
-    elif source == "web":
-        extraction = extract_web(landed, options.get("wanted", WP.WANTED_CATEGORIES),
-                                 options.get("max_pages", 3), options.get("agent", WP.CRAWLER_AGENT))
-    elif source == "dataset":
-        extraction = extract_dataset(feed_rows)
-    else:
-        raise ValueError(f"unknown source {source!r}")
-    return ingest(extraction, raw, as_of, max_reject_ratio, min_rows)
+    return ingest(extract_source(source, landed, feed_rows, **options), raw, as_of, max_reject_ratio, min_rows)

@@ -55,6 +55,9 @@ def select_api_pages(landed: DataFrame, max_pages: int = 20) -> DataFrame:
     the page's first product in its batch).
     """
     pages = parsed_api_pages(landed).filter(F.col("page_no").between(1, max_pages))
+    # Of a page saved more than once the first copy is read.
+    copies = Window.partitionBy("source_run_id", "page_no").orderBy("landed_id")
+    pages = pages.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).drop("_copy")
     w = Window.partitionBy("source_run_id").orderBy("page_no", "landed_id")
     n = F.size(F.col("products"))
     pages = pages.withColumn("products_on_page", F.when(F.col("readable"), n).cast("bigint"))

@@ -1,16 +1,16 @@
 """Streaming ingestion of landed pages and feed rows into the raw layer.
 
-Each micro-batch is ingested like the batch jobs, against the stored raw layer
-plus everything this stream committed before.  Its output has partitions of its
-own, named after the stream and the micro-batch, so writing it never touches
-earlier rows, even where a delivery arrives in several files.  The source runs
-are written last and commit a micro-batch: one that is replayed after its commit
-is skipped, one that was interrupted is written again over its own partitions.
-Re-delivered records add nothing, as their hashes are stored.  No event-time
-watermark is used: late observations are always kept.
-
-The saved pages of one crawl are expected in one commit of the input, as the
-links between them are followed within a micro-batch.
+A batch may arrive in any number of files and micro-batches.  All that has arrived is
+kept, and a micro-batch computes every batch that it adds to anew from all its pages or
+rows, so links between pages, structure checks and the gate always judge the whole of
+what is there.  The result is a new version of the batch; readers take the latest
+committed version of each.
+
+Every write goes to partitions named after the micro-batch, and the source runs are
+written last and commit it: a micro-batch that is replayed after its commit is skipped,
+one that was interrupted is written again over its own partitions.  Which batch a record
+belongs to, if several carry it, is decided on reading: the earliest one that passed the
+gate.  No event-time watermark is used, so late observations are always kept.
 """
 
 from __future__ import annotations
@@ -18,40 +18,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.ingestion import ingest_source
+from ..plans import ingestion as I
 from ..plans.sinks import stored_table
 
+BATCH = ("source", "source_run_id")
 
-def _write(df: DataFrame, path: str, batch: str) -> None:
-    (df.withColumn("stream_batch", F.lit(batch)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("stream_batch", "source", "source_run_id").parquet(path))
 
+def _write(df: DataFrame, path: str, kind: str, version: int, *partitions: str) -> None:
+    (df.withColumns({"kind": F.lit(kind), "version": F.lit(version)}).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("kind", "version", *partitions).parquet(path))
 
-def _committed(spark: SparkSession, root: str) -> DataFrame | None:
-    """Raw rows of committed micro-batches; None before the first one."""
-    raw, runs = stored_table(spark, f"{root}/raw_observations"), stored_table(spark, f"{root}/source_runs")
-    if raw is None or runs is None:
+
+def _current(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """The rows of each batch's latest committed version; None before the first commit."""
+    rows, runs = stored_table(spark, f"{root}/{table}"), stored_table(spark, f"{root}/source_runs")
+    if rows is None or runs is None:
         return None
-    return raw.join(runs.select("stream_batch", "source").distinct(), ["stream_batch", "source"], "left_semi")
+    latest = runs.groupBy(*BATCH).agg(F.max("version").alias("version"))
+    return rows.join(latest, [*BATCH, "version"], "left_semi")
+
+
+def _arrived(spark: SparkSession, rows: DataFrame, root: str, kind: str, version: int) -> DataFrame:
+    """Keep what has arrived, and return all of it that belongs to the batches among ``rows``."""
+    path = f"{root}/arrived_{kind}"
+    _write(rows, path, kind, version)
+    kept = spark.read.parquet(path).filter(F.col("version") <= version)
+    return kept.join(rows.select("source_run_id").distinct(), ["source_run_id"], "left_semi").select(*rows.columns)
 
 
 def _batch_writer(spark: SparkSession, base_raw: DataFrame, root: str, as_of: str, sources: tuple[str, ...],
-                  feed: bool):
-    def write(rows: DataFrame, batch_id: int) -> None:
-        batch = f"{'feed' if feed else 'pages'}-{batch_id}"
+                  kind: str):
+    def write(rows: DataFrame, version: int) -> None:
+        if rows.isEmpty():
+            return
+        arrived = _arrived(spark, rows, root, kind, version)
         for source in sources:
             runs = stored_table(spark, f"{root}/source_runs")
-            if runs is not None and not runs.filter(
-                    (F.col("stream_batch") == batch) & (F.col("source") == source)).isEmpty():
+            if runs is not None and not runs.filter((F.col("kind") == kind) & (F.col("version") == version)
+                                                    & (F.col("source") == source)).isEmpty():
                 continue
-            stored, committed = base_raw.select("record_hash"), _committed(spark, root)
-            if committed is not None:
-                stored = stored.unionByName(committed.select("record_hash"))
-            result = ingest_source(source, None if feed else rows, rows if feed else None, stored, as_of)
-            _write(result.new_rows, f"{root}/raw_observations", batch)
-            _write(result.rejects, f"{root}/rejected_records", batch)
-            _write(result.outcomes, f"{root}/quality_results", batch)
-            _write(result.source_runs, f"{root}/source_runs", batch)
+            checked = I.check(I.extract_source(source, arrived, arrived), as_of)
+            stored = base_raw.select("record_hash")
+            others = _current(spark, root, "raw_observations")
+            if others is not None:
+                others = others.join(checked.batches.select("source_run_id"), ["source_run_id"], "left_anti")
+                stored = stored.unionByName(others.select("record_hash"))
+            result = I.load(checked, stored, as_of)
+            # All records that passed, also those that another batch carries: that one may yet change.
+            passed = I.unseen(checked.candidates, base_raw).select("source_run_id", "record_seq", "record_hash")
+            times = checked.batches.select("source_run_id", "batch_at")
+            _write(I.raw_rows(checked.hashed, passed, as_of).join(times, ["source_run_id"]),
+                   f"{root}/raw_observations", kind, version, *BATCH)
+            _write(result.rejects, f"{root}/rejected_records", kind, version, *BATCH)
+            _write(result.outcomes, f"{root}/quality_results", kind, version, *BATCH)
+            _write(result.source_runs, f"{root}/source_runs", kind, version, *BATCH)
     return write
 
 
@@ -63,22 +83,24 @@ def stream_ingest(spark: SparkSession, input_dir: str, base_raw: DataFrame, root
     Both inputs are files in ``input_dir`` told apart by their name patterns.
     """
     queries = []
-    for glob, sources, feed in ((pages_glob, ("api", "web"), False), (feed_glob, ("dataset",), True)):
+    for glob, sources, kind in ((pages_glob, ("api", "web"), "pages"), (feed_glob, ("dataset",), "feed")):
         schema = spark.read.option("pathGlobFilter", glob).parquet(input_dir).schema
         reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(input_dir)
-        name = "feed" if feed else "pages"
-        q = (stream.writeStream.foreachBatch(_batch_writer(spark, base_raw, root, as_of, sources, feed))
-             .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
+        q = (stream.writeStream.foreachBatch(_batch_writer(spark, base_raw, root, as_of, sources, kind))
+             .option("checkpointLocation", f"{checkpoint}/{kind}").trigger(availableNow=True).start())
         q.awaitTermination()
         queries.append(q)
     return queries
 
 
 def streamed_raw(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows that the stream appended and committed."""
-    return _committed(spark, root).select(
+    """The raw rows of the stream: each record once, from the earliest batch that carries it."""
+    rows = _current(spark, root, "raw_observations")
+    owners = rows.groupBy("record_hash").agg(
+        F.min_by("source_run_id", F.struct("batch_at", "source_run_id")).alias("source_run_id"))
+    return rows.join(owners, ["record_hash", "source_run_id"], "left_semi").select(
         "record_hash", "source_run_id", "pipeline_run_id", "source", "source_product_id",
         F.col("price").cast("decimal(12,2)").alias("price"), "currency", "observed_at", "loaded_at")

@@ -1,12 +1,17 @@
 """Reruns, restarts and odd deliveries of the ingestion jobs, over small stored tables."""
 
+import csv
+import json
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shelfprice import jobs
 from shelfprice.functions.columns import whole_milliseconds_between
+from shelfprice.plans import attempts
 from shelfprice.session import new_output_root
+from shelfprice.sources.api_pages import select_api_pages
 from shelfprice.sources.feed import read_dataset_csv
 from shelfprice.streaming.ingest_stream import stream_ingest, streamed_raw
 
@@ -19,25 +24,48 @@ def test_rerun_adds_nothing(spark, small):
     assert spark.read.parquet(f"{root}/raw_observations").count() == first
 
 
-def test_stream_keeps_a_delivery_split_over_files(spark, small, tmp_path):
-    """The stream appends what the batch job does, a file at a time, and a second run adds nothing."""
-    feed = spark.read.parquet(f"{small}/feed_rows.parquet")
-    raw = spark.read.parquet(f"{small}/raw_observations.parquet").limit(0)
-    batch = feed.groupBy("source_run_id").count().orderBy(F.desc("count"), "source_run_id").first()[0]
-    rows = pq.read_table(f"{small}/feed_rows.parquet")
-    rows = rows.filter(pc.equal(rows["source_run_id"], batch)).sort_by("record_no")
-    half = len(rows) // 2
-    pq.write_table(rows[:half], tmp_path / "feed_rows0.parquet")
-    pq.write_table(rows[half:], tmp_path / "feed_rows1.parquet")
-    pq.write_table(pq.read_table(f"{small}/landed.parquet")[:0], tmp_path / "landed.parquet")
+def test_stream_equals_the_batch_jobs_however_batches_arrive(spark, small, tmp_path):
+    """Every crawl and delivery is split over two files, read one at a time; a restart adds nothing."""
+    for name in ("landed", "feed_rows"):
+        rows = pq.read_table(f"{small}/{name}.parquet")
+        for part in range(2):
+            pq.write_table(rows.take(list(range(part, len(rows), 2))), tmp_path / f"{name}{part}.parquet")
+    t = jobs.Tables(spark, small)
+    raw = t.raw_observations.limit(0)
+    expected = set()
+    for source in ("api", "web", "dataset"):
+        result = jobs.I.ingest_source(source, t.landed, t.feed_rows, raw, jobs.AS_OF)
+        expected |= {tuple(r) for r in result.new_rows.select("record_hash", "source_run_id").collect()}
     root = new_output_root(spark, "stream")
     for _ in range(2):
         stream_ingest(spark, str(tmp_path), raw, root, f"{root}/_checkpoint", jobs.AS_OF, max_files_per_trigger=1)
-        found = streamed_raw(spark, root)
-        whole = jobs.I.ingest_source("dataset", None, feed.filter(F.col("source_run_id") == batch), raw, jobs.AS_OF)
-        assert found.count() == found.select("record_hash").distinct().count()
-        assert {r[0] for r in found.select("record_hash").collect()} == {
-            r[0] for r in whole.new_rows.select("record_hash").collect()}
+        found = [tuple(r) for r in streamed_raw(spark, root).select("record_hash", "source_run_id").collect()]
+        assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_a_page_saved_twice_is_read_once(spark, small):
+    landed = spark.read.parquet(f"{small}/landed.parquet")
+    again = landed.filter("source = 'api' and page_no = 2").withColumn("landed_id", F.col("landed_id") + 10 ** 9)
+    pages = [sorted(select_api_pages(x).select("landed_id", "first_seq").collect()) for x in (landed, landed.union(again))]
+    assert pages[0] == pages[1] and len(pages[0]) > 2
+
+
+def test_attempts_keep_ids_and_rows_apart(spark, small):
+    """An interrupted attempt stays unseen, the next one loads everything, and the third finds only duplicates."""
+    root = new_output_root(spark, "attempts")
+    t = jobs.Tables(spark, small)
+    checked = {"dataset": jobs.I.check(jobs.I.extract_source("dataset", None, t.feed_rows), jobs.AS_OF)}
+    for interrupted in (True, False, False):
+        attempts.attempt_all(spark, checked, t.raw_observations, root, jobs.AS_OF, interrupted)
+    rows = attempts.attempt_report(spark, root).collect()
+    assert len({r.attempt_id for r in rows}) == len(rows) and all(r.stored_rows == r.rows_loaded for r in rows)
+    assert {(r.attempt_no, r.status) for r in rows if r.attempt_no == 1} == {(1, "running")}
+    by_batch = {(r.batch_id, r.attempt_no): r for r in rows}
+    for batch in {r.batch_id for r in rows}:
+        second, third = by_batch[batch, 2], by_batch[batch, 3]
+        assert third.rows_loaded == 0 and third.rows_duplicate == second.rows_loaded + second.rows_duplicate
+        assert third.stored_rejects == second.stored_rejects == second.rows_rejected
+    assert sum(r.rows_loaded for r in rows) == spark.read.parquet(f"{root}/raw_observations").count() / 2 > 0
 
 
 def test_every_feed_row_gets_a_candidate(spark, data_root):
@@ -71,6 +99,29 @@ def test_wide_csv_keeps_all_columns(spark, tmp_path):
     assert '"extra399":"399"' in row.raw_payload and row.record_ref == "wide.csv:2:p1"
 
 
+def test_large_csv_file_is_read_in_parts(spark, tmp_path):
+    """Quoted line breaks, quotes and blank lines at every place where a part can begin; the text is made up."""
+    cells = ["plain", 'a "quoted" word', "two\nlines", 'end "\n\n" of, it', "", "x,y", "\n"]
+    rows = [[f"p{i}", cells[i % 7], cells[(i * 3 + 1) % 7]] for i in range(60)]
+    with open(tmp_path / "feed.csv", "w", newline="", encoding="utf-8") as file:
+        out = csv.writer(file, lineterminator="\n")
+        out.writerow(["source_product_id", "brand", "brand"])
+        out.writerows(rows[:30])
+        file.write("\n")
+        out.writerows(rows[30:])
+    deliveries = spark.sql("select 'feed.csv' file_name, 's' source_run_id, 'p' pipeline_run_id, "
+                           "timestamp'2026-01-01' delivered_at")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for part in ("97", "211", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", part)
+            found = read_dataset_csv(spark, f"file:{tmp_path}", deliveries).orderBy("record_seq").collect()
+            assert [(r.record_seq, json.loads(r.raw_payload)) for r in found] == [
+                (i + 2, {"source_product_id": row[0], "brand": row[2]}) for i, row in enumerate(rows)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_rejects_are_stored_as_split(spark, small):
     stored, split = jobs.write_rejects(spark, small), jobs.split_rejects(spark, small)
     assert sorted(stored.select(split.columns[:3]).collect()) == sorted(split.select(split.columns[:3]).collect())
