@@ -23,9 +23,9 @@ def hashed_sample(table: DataFrame, rows: int, total: int, *columns: str, seed:
     return table.filter(chance < 2 * rows / max(1, total)).orderBy(chance, *columns).limit(rows)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, text: str = "text",
-                    key: str = "doc_id", seed: int = 0) -> pa.Table:
-    """``text`` and ``label`` of at most ``per_label`` documents of each label, as an Arrow table.
+def labelled_documents(docs: DataFrame, labels: DataFrame, per_label: int, text: str = "text",
+                       key: str = "doc_id", seed: int = 0) -> DataFrame:
+    """``sample_key``, ``text`` and ``label`` of at most ``per_label`` documents of each label.
 
     ``labels`` has the columns ``key`` and ``label``.  The choice goes by a
     seeded hash of the id, so it doesn't depend on how rows are partitioned.
@@ -43,8 +43,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, text: st
               .filter(F.col("place") <= per_label).drop("place"))
     rows = docs.select(F.col(key).alias("sample_key"), F.col(text).cast("string").alias("text")).dropna()
     # At most per_label rows of each label, so the documents aren't shuffled.
-    found = rows.join(F.broadcast(chosen), "sample_key").dropDuplicates(["sample_key"]).orderBy("sample_key")
-    return found.select("text", "label").toArrow()
+    return rows.join(F.broadcast(chosen), "sample_key").dropDuplicates(["sample_key"])
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, text: str = "text",
+                    key: str = "doc_id", seed: int = 0) -> pa.Table:
+    """``text`` and ``label`` of the ``labelled_documents``, in the order of their ids, as an Arrow table."""
+    found = labelled_documents(docs, labels, per_label, text, key, seed)
+    return found.orderBy("sample_key").select("text", "label").toArrow()
 
 
 def fit_logistic(features: np.ndarray, target: np.ndarray, weight: np.ndarray, penalty: float = 1e-2) -> np.ndarray:

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .labelled import fit_logistic, labelled_sample
+from ..session import materialize
+from .labelled import draw, fit_logistic, labelled_documents
 from .storage import schema_with
 from .text import NON_WORD, Chunk, chunks, doc_index
 
@@ -78,30 +79,29 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.features(chunk) @ self.logistic[:-1] + self.logistic[-1], -30, 30)))
 
 
-def _kneser_ney(toxic: np.ndarray, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tables of a model, from the words of both kinds of text.
+def _kneser_ney(both: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tables of a model, from distinct words in order and their counts in both kinds of text.
 
     A word is one number: its key in the upper bits, the table place of its
     beginning in the lower ones.  Of words that share a place the most frequent
     gets it; the others, like words seen once, are judged by their beginnings.
     """
     size = 1 << TABLE_BITS
-    found = [np.unique(words, return_counts=True) for words in (toxic, ordinary)]
-    both = np.union1d(found[0][0], found[1][0])
+    known = toxic + ordinary > 0
+    both, toxic, ordinary = both[known], toxic[known], ordinary[known]
     word, stem = both >> TABLE_BITS, both & (size - 1)
     family = np.bincount(stem, minlength=size)
     shared = (family + 1) / (family.sum() + size)
     by_stem, by_word, seen = [], [], np.zeros(len(both))
-    for kinds, counts in found:
+    for own in (toxic, ordinary):
+        kinds = both[own > 0]
         relatives = np.bincount(kinds & (size - 1), minlength=size)
         lower = (np.maximum(relatives - DISCOUNT, 0)
                  + DISCOUNT * np.count_nonzero(relatives) * shared) / max(1, len(kinds))
-        spread = DISCOUNT * len(kinds) / max(1, counts.sum())
-        own = np.zeros(len(both))
-        own[np.searchsorted(both, kinds)] = counts
+        spread = DISCOUNT * len(kinds) / max(1, own.sum())
         seen += own
         by_stem.append(spread * lower)
-        by_word.append(np.maximum(own - DISCOUNT, 0) / max(1, counts.sum()) + spread * lower[stem] / family[stem])
+        by_word.append(np.maximum(own - DISCOUNT, 0) / max(1, own.sum()) + spread * lower[stem] / family[stem])
     words, checks = np.zeros(size, np.float32), np.full(size, -1, np.int32)
     often = np.flatnonzero(seen > 1)
     often = often[np.argsort(seen[often], kind="stable")]
@@ -113,45 +113,63 @@ def _kneser_ney(toxic: np.ndarray, ordinary: np.ndarray) -> tuple[np.ndarray, np
     return words, checks, np.nan_to_num(stems, posinf=0, neginf=0)
 
 
-def fit_toxicity(sample: pa.Table, toxic_share: float) -> ToxicityModel:
-    """Fit on ``text`` and ``label`` rows: two thirds for the counts, the rest for the logistic model.
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in texts of each label and use (columns ``text``, ``label``, ``unseen``)."""
+    for batch in batches:
+        group = batch["label"].to_numpy().astype(np.int64) * 2 + batch["unseen"].to_numpy(zero_copy_only=False)
+        for chunk in chunks(batch["text"]):
+            words, stems, bounds = _word_keys(chunk)
+            code = (words << TABLE_BITS) | stems
+            of = group[doc_index(bounds) + chunk.first]
+            for value in np.unique(of):
+                found, count = np.unique(code[of == value], return_counts=True)
+                yield pa.record_batch([pa.array(found), pa.array(np.full(len(found), value)), pa.array(count)],
+                                      ["word", "used", "n"])
 
-    Once the logistic model stands, the counts are taken again from all rows.
 
-    ``toxic_share`` is how common label 1 is among all labelled documents; the
-    sample itself may be balanced.  Without rows of both labels every document
-    scores ``toxic_share``.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
+                   per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
+    """Learn from at most ``per_label`` documents of each label; ``labels`` has ``key`` and ``label`` (0 or 1).
+
+    Two thirds of them give the first word counts and the rest the logistic model;
+    then the counts are taken from all.  Texts stay on the executors: the driver gets
+    the counts of distinct words and three figures for each document of that third.
+    Without enough rows of both labels every document scores the share of label 1.
     """
-    labels = sample["label"].to_numpy().astype(int)
+    toxic_share = labels.agg(F.avg("label")).first()[0] or 0.0
     constant = np.log(np.clip(toxic_share, 1e-6, 1 - 1e-6) / (1 - np.clip(toxic_share, 1e-6, 1 - 1e-6)))
     empty = np.zeros(1 << TABLE_BITS, np.float32)
     model = ToxicityModel(empty, np.full(1 << TABLE_BITS, -1, np.int32), empty, np.array([0, 0, 0, constant]))
-    fold = np.arange(len(labels)) % 3
-    if min((labels == 0).sum(), (labels == 1).sum()) < 6:
+    sample = materialize(labelled_documents(docs, labels, per_label, text, key).select(
+        "text", F.col("label").cast("int").alias("label"), (draw("sample_key", seed=1) < 1 / 3).alias("unseen")))
+    rows = {(r["label"], r["unseen"]): r["count"] for r in sample.groupBy("label", "unseen").count().collect()}
+    if len(rows) < 4 or min(rows.values()) < 2:
         return model
-    found: dict[tuple[int, bool], list[np.ndarray]] = {(label, new): [] for label in (0, 1) for new in (False, True)}
-    for chunk in chunks(sample["text"]):
-        words, stems, bounds = _word_keys(chunk)
-        code = (words << TABLE_BITS) | stems
-        doc = doc_index(bounds) + chunk.first
-        for (label, new), parts in found.items():
-            parts.append(code[(labels[doc] == label) & ((fold[doc] == 0) == new)])
-    model.words, model.checks, model.stems = _kneser_ney(*(np.concatenate(found[label, False]) for label in (1, 0)))
-    unseen = fold == 0
-    features = np.concatenate([model.features(chunk) for chunk in chunks(sample["text"])])[unseen]
-    target = labels[unseen]
-    weight = np.where(target == 1, toxic_share / max(1, target.sum()), (1 - toxic_share) / max(1, (1 - target).sum()))
-    model.logistic = fit_logistic(features, target, weight * len(target))
-    model.words, model.checks, model.stems = _kneser_ney(
-        *(np.concatenate(found[label, False] + found[label, True]) for label in (1, 0)))
-    return model
 
+    counted = sample.mapInArrow(_count_words, "word long, used long, n long").groupBy("word").agg(
+        *[F.sum(F.when(F.col("used") == i, F.col("n")).otherwise(0)).alias(str(i)) for i in range(4)])
+    table = counted.orderBy("word").toArrow()
+    words = table["word"].to_numpy()
+    ordinary, ordinary_unseen, toxic, toxic_unseen = (table[str(i)].to_numpy().astype(float) for i in range(4))
+    model.words, model.checks, model.stems = _kneser_ney(words, toxic, ordinary)
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
-                   per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
-    """Learn from at most ``per_label`` documents of each label; ``labels`` has ``key`` and ``label`` (0 or 1)."""
-    share = labels.agg(F.avg("label")).first()[0]
-    return fit_toxicity(labelled_sample(docs, labels, per_label, text, key), 0.0 if share is None else share)
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # tables of a fixed size
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["text"]):
+                found = shared.value.features(chunk)
+                label = batch["label"].slice(chunk.first, chunk.documents)
+                yield pa.record_batch([label, *map(pa.array, found.T)], ["label", "mean", "worst", "length"])
+
+    seen = sample.filter("unseen").mapInArrow(features, "label int, mean double, worst double, length double").toArrow()
+    shared.unpersist()
+    target = seen["label"].to_numpy()
+    weight = np.where(target == 1, toxic_share / max(1, target.sum()), (1 - toxic_share) / max(1, (1 - target).sum()))
+    model.logistic = fit_logistic(np.column_stack([seen[c].to_numpy() for c in ("mean", "worst", "length")]), target,
+                                  weight * len(target))
+    model.words, model.checks, model.stems = _kneser_ney(words, toxic + toxic_unseen, ordinary + ordinary_unseen)
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "score", text: str = "text") -> DataFrame:
