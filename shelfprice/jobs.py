@@ -499,9 +499,22 @@ def stream_ingest(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataF
     return XI.streamed_raw(spark, root)
 
 
-def daily_run(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+def _newest_delivery(t: Tables) -> str | None:
+    """The run that received the newest feed delivery."""
+    return t.feed_rows.agg(F.max_by("pipeline_run_id", F.struct("delivered_at", "pipeline_run_id"))).first()[0]
+
+
+def daily_run(spark: SparkSession, folder: str, as_of: str = AS_OF, root: str | None = None) -> DataFrame:
     t = _t(spark, folder)
-    return D.daily_run(spark, t, new_output_root(spark, "daily_run"), as_of)
+    return D.daily_run(spark, t, root or new_output_root(spark, "daily_run"), as_of, shared_run=_newest_delivery(t))
+
+
+def refresh_operations_marts(spark: SparkSession, folder: str, as_of: str = AS_OF, root: str | None = None) -> DataFrame:
+    """The health of every run after the day's runs, attempts and check outcomes have been recorded."""
+    root = root or new_output_root(spark, "daily_run")
+    daily_run(spark, folder, as_of, root)
+    return spark.read.parquet(f"{root}/operations/run_health").select(
+        "run_id", "status", "rows_extracted", "rows_loaded", "rows_rejected", "source_runs", "failed_source_runs", "health")
 
 
 def build_warehouse(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
@@ -642,8 +655,7 @@ def append_quality_results(spark: SparkSession, folder: str, run_id: str | None
                            root: str | None = None) -> DataFrame:
     """The quality results after one run, by default that of the newest delivery, has appended its outcomes."""
     t = _t(spark, folder)
-    run_id = run_id or t.feed_rows.agg(
-        F.max_by("pipeline_run_id", F.struct("delivered_at", "pipeline_run_id"))).first()[0]
+    run_id = run_id or _newest_delivery(t)
     gate = reduce(DataFrame.unionByName, [r.outcomes for r in _all_ingest(t, as_of)])
     suite = materialize(S.run_check_suite(spark, S.suite_tables(t, as_of), as_of))
     broken = suite.filter("severity = 'critical' AND status = 'fail'").select("table_name").distinct().collect()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import ts
 from ..operators import checks as C
 from ..operators import runs as R
+from ..operators import warehouse as W
 from ..session import materialize
 from . import sinks
 from .ingestion import ingest_source
@@ -61,9 +62,39 @@ def with_history(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.unionByName(new.select(*[c for c in stored.columns if c in new.columns]), allowMissingColumns=True)
 
 
-def daily_run(spark: SparkSession, t, root: str, as_of: str, expected: Sequence[str] = EXPECTED) -> DataFrame:
+OPERATIONS_MARTS = ("run_health", "source_run_history", "data_quality_mart", "source_metrics")
+
+
+def publish_operations_marts(spark: SparkSession, t, root: str, as_of: str) -> None:
+    """Store the operations marts anew, over the stored run records and those that the day added under ``root``.
+
+    They come last, so that they show the day's runs with their verdicts.
+    """
+    results = spark.read.parquet(f"{root}/quality_results")
+    last = t.quality_results.agg(F.max("result_id")).first()[0] or 0
+    results = with_history(t.quality_results, results.withColumn("result_id", F.col("result_id") + last + 1))
+    attempts = with_history(t.source_runs, spark.read.parquet(f"{root}/source_runs"))
+    runs = materialize(R.current_runs(with_history(t.run_events, spark.read.parquet(f"{root}/run_events")), t.alert_log))
+    conformed = W.conformed_from_raw(with_history(t.raw_observations, sinks.committed_raw(spark, root)),
+                                     t.category_mapping, t.currency_rates)
+    marts = {
+        "run_health": R.run_health(runs, attempts, results, as_of),
+        "source_run_history": R.source_run_history(attempts),
+        "data_quality_mart": R.data_quality_mart(results, runs),
+        "source_metrics": R.source_metrics(W.dim_source(t.source_catalog, conformed), attempts, results,
+                                           W.rebuild_price_facts(conformed), as_of),
+    }
+    for name in OPERATIONS_MARTS:
+        marts[name].write.mode("overwrite").parquet(f"{root}/operations/{name}")
+
+
+def daily_run(spark: SparkSession, t, root: str, as_of: str, expected: Sequence[str] = EXPECTED,
+              shared_run: str | None = None) -> DataFrame:
     """Run every pipeline run found in the saved inputs and return each run's verdict.
 
+    The warehouse is built and checked once for all runs; its outcomes are
+    recorded under the id ``shared_run``.
+
     A source whose job breaks doesn't stop the others; once all verdicts are
     recorded, its error is raised.
     """
@@ -81,14 +112,16 @@ def daily_run(spark: SparkSession, t, root: str, as_of: str, expected: Sequence[
     tables = layer_tables(raw, t.source_catalog, t.category_mapping, t.currency_rates,
                           with_history(t.source_runs, attempts), t.run_events, t.alert_log,
                           with_history(t.quality_results, outcomes), as_of)
-    build_warehouse(spark, tables, f"{root}/warehouse", as_of, results_root=root)
-    sinks.append_quality_results(C.source_freshness(raw, as_of), root, as_of)
+    build_warehouse(spark, tables, f"{root}/warehouse", as_of, shared_run, results_root=root)
+    fresh = C.source_freshness(raw, as_of).withColumn("pipeline_run_id", F.lit(shared_run).cast("string"))
+    sinks.append_quality_results(fresh, root, as_of)
 
     gate = outcomes.filter(F.col("layer") == "ingestion")
     verdicts = materialize(R.run_verdicts(runs.select("run_id"), attempts, gate, expected))
     append_run_events(verdicts, "finish", F.col("status"), ts(as_of), t.run_events, root)
     R.quality_summary(spark.read.parquet(f"{root}/quality_results")).write.mode("overwrite").parquet(
         f"{root}/quality_summary")
+    publish_operations_marts(spark, t, root, as_of)
     if failures:
         raise RuntimeError("; ".join(failures))
     return spark.read.parquet(f"{root}/run_events").filter(F.col("action") == "finish").select(

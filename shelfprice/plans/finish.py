@@ -70,7 +70,9 @@ def append_run_outcomes(stored: DataFrame, gate: DataFrame, suite: DataFrame, sk
     new = gate.withColumns({"part": F.lit(0), "step": step}).unionByName(
         checks.withColumns({"part": F.lit(1), "step": F.lit(0).cast("bigint"), "layer": F.lit("warehouse")}),
         allowMissingColumns=True)
-    last = stored.agg(F.max("result_id")).first()[0] or 0
+    earlier = sinks.stored_table(spark, f"{root}/quality_results")
+    known = stored.select("result_id") if earlier is None else stored.select("result_id").union(earlier.select("result_id"))
+    last = known.agg(F.max("result_id")).first()[0] or 0
     number = F.row_number().over(Window.orderBy("part", "source_run_id", "step", "check_name"))
     new = new.withColumns({"pipeline_run_id": F.lit(run_id), "checked_at": ts(as_of),
                            "result_id": (number + last).cast("bigint")})

@@ -8,7 +8,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pandas as pd
 import pytest
 
+from shelfprice import jobs
 from shelfprice.operators.runs import current_runs
+from shelfprice.session import new_output_root
 
 EVENT_SCHEMA = ("event_id long, run_id string, action string, pipeline string, trigger string, "
                 "status string, event_at timestamp, rows_extracted long, rows_loaded long, "
@@ -102,3 +104,21 @@ def test_fold_equals_replay_on_edge_cases(spark):
     assert got["r1"][2] == "running" and got["r1"][4] is None and got["r1"][6] == 10
     assert got["r2"][2] == "success" and got["r2"][10] == t(10)
     assert got == want
+
+
+def test_operations_marts_show_the_runs_of_the_day(spark, small):
+    root = new_output_root(spark, "day")
+    health = {r.run_id: r for r in jobs.refresh_operations_marts(spark, small, root=root).collect()}
+    before = {r.run_id: r for r in jobs.run_health(spark, small).collect()}
+    day = {r.run_id: r for r in spark.read.parquet(f"{root}/run_events").filter("action = 'finish'").collect()}
+    assert day and set(health) == set(before) | set(day)
+    for run_id, row in health.items():
+        if run_id in day:
+            assert (row.status, row.rows_loaded) == (day[run_id].status, day[run_id].rows_loaded)
+        else:
+            assert row == type(row)(*[before[run_id][c] for c in row.__fields__])
+    batches = {r[0] for name in ("landed", "feed_rows") for r in spark.read.parquet(f"{small}/{name}.parquet")
+               .select("source_run_id").distinct().collect()}
+    assert sum(r.source_runs for r in health.values()) == sum(r.source_runs for r in before.values()) + len(batches)
+    results = spark.read.parquet(f"{root}/operations/data_quality_mart")
+    assert results.count() == results.select("result_id").distinct().count()
