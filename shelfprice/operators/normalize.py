@@ -21,7 +21,7 @@ WIDE = "decimal(38,12)"
 ERROR_TYPE = "struct<loc:array<string>,msg:string,type:string>"
 _INTEGERS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMERIC = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_ZONED_TIME = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([Zz]|[+-]\d{2}:?\d{2})$"
+_ZONED_TIME = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([Zz]|[+-]\d{2}(:?\d{2})?)$"
 API_BASE_URL = "https://api.pricefeed.example"
 
 CANDIDATE_COLUMNS = (
@@ -66,6 +66,17 @@ def _present(v: Column, path: str) -> Column:
     return t.isNotNull() & (t != "VOID")
 
 
+def wide_decimal(text: Column) -> Column:
+    """Numeric text as a wide decimal; NULL for other text.
+
+    Digits beyond the wide scale would be rounded away, so a number that has some keeps an excess
+    decimal in their place and can't pass for a rounder one.
+    """
+    value = F.when(text.rlike(_NUMERIC), text.try_cast(WIDE))
+    lost = text.rlike(r"\.\d{12}\d*[1-9]") | (text.rlike(r"[1-9].*[eE]-") & (value == 0))
+    return F.when(lost, F.round(value, 2) + F.lit("0.001").cast(WIDE)).otherwise(value).cast(WIDE)
+
+
 def _is_number(t: Column) -> Column:
     return t.isin(*_INTEGERS) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
 
@@ -74,8 +85,7 @@ def _json_decimal(v: Column, path: str) -> Column:
     """A JSON number, or text holding one, as a wide decimal; NULL otherwise."""
     t = _vtype(v, path)
     text = strip_text(F.try_variant_get(v, path, "string"))
-    return (F.when(_is_number(t), F.try_variant_get(v, path, WIDE))
-            .when((t == "STRING") & text.rlike(_NUMERIC), text.try_cast(WIDE)))
+    return F.when(_is_number(t) | (t == "STRING"), wide_decimal(text))
 
 
 def _json_integer(v: Column, path: str) -> Column:
@@ -176,7 +186,9 @@ def normalize_web(records: DataFrame) -> DataFrame:
 
 def parse_zoned_time(c: Column) -> Column:
     """ISO 8601 text with 'Z' or a numeric offset as a UTC timestamp; naive text gives NULL."""
-    return F.when(c.rlike(_ZONED_TIME), F.try_to_timestamp(c))
+    full = F.regexp_replace(c, r"^(.{10}.\d{2}:\d{2})([Zz+-])", "$1:00$2")  # with seconds
+    full = F.regexp_replace(full, r"([+-]\d{2})$", "$1:00")  # and minutes of the offset
+    return F.when(c.rlike(_ZONED_TIME), F.try_to_timestamp(full))
 
 
 def normalize_dataset(records: DataFrame) -> DataFrame:
@@ -184,8 +196,7 @@ def normalize_dataset(records: DataFrame) -> DataFrame:
     s = {c: blank_to_null(F.col(c)) for c in
          ("source_product_id", "product_name", "price", "currency", "source", "observed_at")}
     opt = {c: blank_to_null(F.col(c)) for c in ("brand", "category", "availability", "product_url", "rating")}
-    price = F.when(s["price"].rlike(_NUMERIC), s["price"].try_cast(WIDE))
-    rating = F.when(opt["rating"].rlike(_NUMERIC), opt["rating"].try_cast(WIDE))
+    price, rating = wide_decimal(s["price"]), wide_decimal(opt["rating"])
     observed = parse_zoned_time(s["observed_at"])
 
     errs = _errors(

@@ -16,10 +16,8 @@ from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType
 
 # The parser runs inside Python workers; shipping this module by value means
 # executors need no copy of the package.
@@ -311,32 +309,33 @@ def extract_listings(parsed: DataFrame) -> DataFrame:
         F.col("heading").alias("category"))
 
 
-# ------------------------------------------------------------------ robots ----
-
-@pandas_udf(BooleanType())
-def _robots_allow(status: pd.Series, body: pd.Series, url: pd.Series, agent: pd.Series) -> pd.Series:
-    from urllib.robotparser import RobotFileParser
-    cache: dict = {}
-    out = []
-    for s, b, u, a in zip(status, body, url, agent):
-        if pd.isna(s):
-            out.append(True)
-            continue
-        s = int(s)
-        if s in (404, 410):
-            out.append(True)
-            continue
-        if s != 200 or b is None or (isinstance(b, float) and pd.isna(b)):
-            out.append(False)
-            continue
-        rp = cache.get(b)
-        if rp is None:
-            rp = RobotFileParser()
-            rp.parse(b.splitlines())
-            rp.modified()
-            cache[b] = rp
-        out.append(bool(rp.can_fetch(a, u)))
-    return pd.Series(out, dtype="bool")
+def _decoded(path: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+
+
+def robots_rules(robots: DataFrame, agent: str) -> DataFrame:
+    """The rules for ``agent`` in each robots.txt (``source_run_id``, ``body``), in order: ``allow`` and ``path``.
+
+    They are those of the first group that names the agent, or else of the first one for all
+    agents.  A group is a run of User-agent lines and what follows up to the next such run.
+    """
+    lines = robots.select("source_run_id", F.posexplode(F.split("body", r"\r\n|\r|\n")).alias("line", "text"))
+    parts = F.split(F.regexp_replace("text", "#.*", ""), ":", 2)
+    lines = lines.select("source_run_id", "line", F.lower(F.trim(parts[0])).alias("field"),
+                         F.trim(F.try_element_at(parts, F.lit(2))).alias("value"))
+    lines = lines.filter(F.col("field").isin("user-agent", "allow", "disallow", "crawl-delay", "request-rate")
+                         & F.col("value").isNotNull())
+    order = Window.partitionBy("source_run_id").orderBy("line")
+    names = F.col("field") == "user-agent"
+    begins = names & (F.coalesce(F.lag("field").over(order), F.lit("")) != "user-agent")
+    lines = lines.withColumn("begins", begins.cast("int")).withColumn("part", F.sum("begins").over(order))
+    named = names & (F.col("value") != "*") & F.lit(agent.split("/")[0].lower()).contains(F.lower("value"))
+    chosen = lines.groupBy("source_run_id").agg(F.coalesce(
+        F.min(F.when(named, F.col("part"))), F.min(F.when(names & (F.col("value") == "*"), F.col("part")))).alias("part"))
+    allow = (F.col("field") == "allow") | (F.col("value") == "")  # an empty Disallow allows everything
+    rules = lines.filter(F.col("field").isin("allow", "disallow")).join(chosen, ["source_run_id", "part"])
+    return rules.groupBy("source_run_id").agg(F.array_sort(F.collect_list(
+        F.struct("line", allow.alias("allow"), _decoded(F.col("value")).alias("path")))).alias("rules"))
 
 
 def flag_robots_allowed(landed: DataFrame, needed: DataFrame, agent: str = CRAWLER_AGENT) -> DataFrame:
@@ -345,8 +344,17 @@ def flag_robots_allowed(landed: DataFrame, needed: DataFrame, agent: str = CRAWL
     A batch without a saved robots.txt has no restrictions.
     """
     robots = landed.filter((F.col("source") == "web") & F.col("url").endswith("/robots.txt")).groupBy(
-        "source_run_id").agg(F.min_by(F.struct("http_status", "body"), "landed_id").alias("r"))
-    joined = needed.select("source_run_id", "url").distinct().join(robots, ["source_run_id"], "left")
+        "source_run_id").agg(F.min_by(F.struct("http_status", "body"), "landed_id").alias("r")).select(
+        "source_run_id", "r.*")
+    rules = robots_rules(robots.filter("http_status = 200 AND body IS NOT NULL"), agent)
+    joined = needed.select("source_run_id", "url").distinct().join(robots, ["source_run_id"], "left").join(
+        rules, ["source_run_id"], "left")
+    path = F.regexp_replace("url", "^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", "")
+    path = _decoded(F.when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path)))
+    first = F.try_element_at(F.filter("rules", lambda rule: (rule["path"] == "*") | path.startswith(rule["path"])), F.lit(1))
+    status = F.col("http_status")
     return joined.select(
         "source_run_id", "url",
-        _robots_allow(F.col("r.http_status"), F.col("r.body"), F.col("url"), F.lit(agent)).alias("allowed"))
+        F.when(status.isNull() | status.isin(404, 410), True)
+        .when((status != 200) | F.col("body").isNull(), False)
+        .otherwise(F.coalesce(first["allow"], F.lit(True))).alias("allowed"))

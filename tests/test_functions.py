@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
+from urllib.robotparser import RobotFileParser
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfprice.functions import columns as FN
+from shelfprice.operators.normalize import parse_zoned_time, wide_decimal
+from shelfprice.sources.web_pages import flag_robots_allowed
 
 
 def _one(spark, values, fn, dtype="string"):
@@ -106,3 +110,41 @@ def test_seconds_between_rounds_half_away_from_zero(spark):
     got = [r["s"] for r in df.select(
         FN.seconds_between(F.col("b").cast("timestamp"), F.col("a").cast("timestamp")).alias("s")).collect()]
     assert got == [Decimal("318.731"), Decimal("-1.001")]
+
+
+def test_times_with_short_offsets_or_without_seconds(spark):
+    texts = {"2026-09-01 10:00:00+00": 10, "2026-09-01T10:00:00+02": 8, "2026-09-01T10:00Z": 10, "2026-09-01T10:00-03": 13,
+             "2026-09-01T10:00:00.5+0230": 7, "2026-09-01T10:00:00": None, "2026-09-01": None}
+    rows = spark.createDataFrame(list(texts.items()), "text string, hour int")
+    found = rows.select("hour", F.hour(parse_zoned_time(F.col("text"))).alias("found")).collect()
+    assert all(r.hour == r.found for r in found)
+
+
+def test_excess_decimals_stay_visible(spark):
+    texts = ["19.99", "19.990000000000", "19.990000000000002", "0.0000000000001", "1e-30", "1.001", "5", "0e-30"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("value", wide_decimal(F.col("text")))
+    assert [r[0] for r in rows.select(F.col("value") == F.round("value", 2)).collect()] == [
+        True, True, False, False, False, False, True, True]
+
+
+def test_robots_rules_equal_the_standard_parser(spark):
+    """Made-up robots.txt files, judged line by line by Python's own parser."""
+    draw = random.Random(4)
+    files, urls = [], ["https://x.example", "https://x.example/a/b", "https://x.example/b?q=1", "https://x.example/a%20c"]
+    for i in range(60):
+        groups = []
+        for _ in range(draw.randint(0, 3)):
+            agents = draw.choice([["*"], ["other"], ["price"], ["other", "Price-Collector"], ["Price-Collector", "other"]])
+            agents = [f"User-agent: {name}" for name in agents]
+            rules = [f"{draw.choice(['Allow', 'disallow', 'Disallow'])}: {draw.choice(['', '/', '/a', '/a/b', '/b?q', '/a c'])}"
+                     f"{draw.choice(['', ' # why'])}" for _ in range(draw.randint(1, 4))]
+            groups.append("\n".join([*agents, *rules]))
+        files.append((i, str(i), "web", "https://x.example/robots.txt", 200, "\n\n".join(groups)))
+    landed = spark.createDataFrame(files, "landed_id long, source_run_id string, source string, url string, http_status int, body string")
+    needed = spark.createDataFrame([(f[1], u) for f in files for u in urls], "source_run_id string, url string")
+    found = {(r.source_run_id, r.url): r.allowed for r in flag_robots_allowed(landed, needed).collect()}
+    for _, run, _, _, _, body in files:
+        parser = RobotFileParser()
+        parser.parse(body.splitlines())
+        parser.modified()
+        assert [found[run, u] for u in urls] == [parser.can_fetch("price-collector", u) for u in urls], body
