@@ -16,10 +16,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.sequence import sequence_within
 from ..session import materialize
-from .storage import unused_name
+from .storage import Scratch, unused_name
 
-BROADCAST_LEAVES = 100_000
 ROWS_PER_SLICE = 20_000
 
 
@@ -33,16 +33,23 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tupl
     """Add ``budget``, in tokens, to each leaf; ``tokens`` is what its documents hold.
 
     ``weights`` maps a path such as ``("prose", "en")`` to its weight among its
-    siblings; paths that it doesn't name weigh 1, and a weight of 0 drops a path.
+    siblings; paths that it doesn't name weigh 1.  A path of weight 0 is dropped
+    with all below it, and counts neither as a sibling nor towards what its
+    ancestors can give.
     """
     named = F.create_map(*[F.lit(x) for path, weight in weights.items() for x in ("\x1f".join(path), float(weight))]
                          ) if weights else None
+
+    def weight(path: Sequence[str]) -> Column:
+        return F.coalesce(named[F.concat_ws("\x1f", *path)], F.lit(1.0)) if weights else F.lit(1.0)
+
+    for depth in range(1, len(levels) + 1):
+        leaves = leaves.filter(weight(levels[:depth]) > 0)
     parent = leaves.select(F.lit(budget).cast("double").alias("budget")).limit(1)
     for depth in range(1, len(levels) + 1):
         path, above = list(levels[:depth]), list(levels[:depth - 1])
-        weight = F.coalesce(named[F.concat_ws("\x1f", *path)], F.lit(1.0)) if weights else F.lit(1.0)
         nodes = (leaves.groupBy(*path).agg((F.sum("tokens") * max_epochs).cast("double").alias("most"))
-                 .withColumn("weight", weight).filter("weight > 0 and most > 0"))
+                 .withColumn("weight", weight(path)).filter("most > 0"))
         nodes = nodes.join(parent, above) if above else nodes.crossJoin(parent)
         # Children fill up in the order of most / weight.  One is full if what the fuller ones left suffices.
         order = Window.partitionBy(*above).orderBy(F.col("most") / F.col("weight"), path[-1])
@@ -67,7 +74,7 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     them that the budget covers (less than all only for the last document of a
     leaf) and ``place``, by which a leaf's epoch is ordered.  A document read in
     several epochs has a row for each.  Repeated rows are separate documents that
-    stand side by side.  Documents without words are never chosen, and an empty
+    stand side by side, and the budget may end between them.  Documents without words are never chosen, and an empty
     table gives no rows.  If ``docs`` has a column ``mix``, the new one's name
     gets an underscore in front.
     """
@@ -79,44 +86,65 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     def place(epoch: Column, *identity: Column) -> Column:
         return F.xxhash64(F.lit(seed), epoch.cast("long"), *identity)
 
+    # Copies of a document are one row here, however many there are.
     slim = materialize(docs.select(*node, words.alias("tokens"), F.xxhash64(key, text).alias("identity"))
-                       .filter("tokens > 0"))
-    leaves = materialize(slim.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")))
+                       .filter("tokens > 0").groupBy(*names, "tokens", "identity")
+                       .agg(F.count(F.lit(1)).alias("copies")))
+    held = F.sum(F.col("tokens") * F.col("copies"))
+    leaves = materialize(slim.groupBy(*names).agg(held.alias("tokens"), F.count(F.lit(1)).alias("rows")))
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     plan = leaf_budgets(leaves, names, weights, round(budget * total), max_epochs)
-    plan = materialize(plan.withColumn("epochs", F.floor(F.col("budget") / F.col("tokens")))
-                       .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("tokens"))
-                       .withColumn("slices", F.ceil(F.col("rows") / ROWS_PER_SLICE)).drop("tokens", "rows", "budget"))
-    small = plan.count() <= BROADCAST_LEAVES
-    lookup = F.broadcast if small else lambda table: table
+    # Plans are written as tables, so that Spark knows their size when it chooses how to join them.
+    scratch = Scratch(docs.sparkSession, "mixture")
+    plan = scratch.save(plan.withColumn("epochs", F.floor(F.col("budget") / F.col("tokens")))
+                        .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("tokens"))
+                        .withColumn("slices", F.ceil(F.col("rows") / ROWS_PER_SLICE)).drop("tokens", "rows", "budget"))
 
     # Where the last epoch of each leaf ends: sums of slices of its order, then a running sum in one slice.
-    placed = (slim.join(lookup(plan.filter("rest > 0")), names)
+    placed = (slim.join(plan.filter("rest > 0"), names)
               .withColumn("place", place(F.col("epochs"), F.col("identity")))
               .withColumn("slice", F.floor((F.col("place") / 2.0**64 + 0.5) * F.col("slices"))))
     earlier = Window.partitionBy(*names).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (placed.groupBy(*names, "slice").agg(F.sum("tokens").alias("inside"), F.first("rest").alias("rest"))
+    slices = (placed.groupBy(*names, "slice").agg(held.alias("inside"), F.first("rest").alias("rest"))
               .withColumn("before", F.coalesce(F.sum("inside").over(earlier), F.lit(0)))
               .filter("before < rest and before + inside >= rest").select(*names, "slice", "before"))
     running = (Window.partitionBy(*names).orderBy("place", "tokens")
                .rowsBetween(Window.unboundedPreceding, -1))
-    ends = (placed.join(lookup(slices), [*names, "slice"])
-            .withColumn("before", F.col("before") + F.coalesce(F.sum("tokens").over(running), F.lit(0)))
+    room, tokens = F.col("rest") - F.col("before"), F.col("tokens")
+    last_copy = F.least("copies", F.ceil(room / tokens))
+    ends = (placed.join(slices.withColumnRenamed("before", "earlier"), [*names, "slice"])
+            .withColumn("before", F.col("earlier") + F.coalesce(held.over(running), F.lit(0)))
             .filter("before < rest").groupBy(*names)
-            .agg(F.max(F.struct("place", (F.col("rest") - F.col("before")).alias("taken"))).alias("end")))
-    plan = materialize(plan.join(ends, names, "left").select(F.struct(*names, "epochs", "end").alias(last)))
+            .agg(F.max(F.struct("place", last_copy.alias("copy"), (room - (last_copy - 1) * tokens).alias("taken"),
+                                (F.col("copies") > 1).alias("repeated"))).alias("end")))
+    plan = scratch.save(plan.join(ends, names, "left").select(F.struct(*names, "epochs", "end").alias(last)))
 
-    chosen = docs.withColumn(mix, F.struct(*node, words.alias("tokens"), F.xxhash64(key, text).alias("identity")))
-    same = [chosen[mix][name] == plan[last][name] for name in names]
-    chosen = chosen.join(lookup(plan), same).filter(F.col(mix)["tokens"] > 0)
+    copy = unused_name(docs, "copy_no")
     epochs, end = F.col(last)["epochs"], F.col(last)["end"]
-    in_last = end.isNotNull() & (place(epochs, F.col(mix)["identity"]) <= end["place"])
+    here = place(epochs, F.col(mix)["identity"])
+
+    def placed_rows(leaf_plans: DataFrame) -> DataFrame:
+        rows = docs.withColumn(mix, F.struct(*node, words.alias("tokens"), F.xxhash64(key, text).alias("identity")))
+        return rows.join(leaf_plans, [rows[mix][name] == leaf_plans[last][name] for name in names]).filter(
+            F.col(mix)["tokens"] > 0)
+
+    # Only where a leaf's budget ends within copies of one document do these need numbers.
+    split = plan.filter(end["repeated"])
+    chosen = placed_rows(plan).filter(~F.coalesce(end["repeated"] & (here == end["place"]), F.lit(False))).withColumn(
+        copy, F.lit(1).cast("long"))
+    if not split.isEmpty():
+        leaf, row = unused_name(docs, "leaf"), unused_name(docs, "row_no")
+        copies = placed_rows(split).filter(here == end["place"]).withColumns({
+            leaf: F.xxhash64(*[F.col(mix)[name] for name in names]), row: F.monotonically_increasing_id()})
+        chosen = chosen.unionByName(sequence_within(copies, [leaf], [F.col(row)], position_col=copy).drop(leaf, row))
+    in_last = end.isNotNull() & ((here < end["place"]) | ((here == end["place"]) & (F.col(copy) <= end["copy"])))
     count = epochs + F.when(in_last, 1).otherwise(0)
     epoch = unused_name(docs, "epoch")
     chosen = chosen.filter(count > 0).withColumn(epoch, F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
     now = place(F.col(epoch), F.col(mix)["identity"])
     tokens = F.col(mix)["tokens"]
-    taken = F.when((F.col(epoch) == epochs) & (now == end["place"]), F.least(end["taken"], tokens)).otherwise(tokens)
+    at_end = (F.col(epoch) == epochs) & (now == end["place"]) & (F.col(copy) == end["copy"])
+    taken = F.when(at_end, F.least(end["taken"], tokens)).otherwise(tokens)
     return chosen.withColumn(mix, F.struct(
         *[F.col(mix)[name].alias(name) for name in names], F.col(epoch).cast("int").alias("epoch"),
         tokens.alias("tokens"), taken.alias("taken"), now.alias("place"))).select(*docs.columns, mix)

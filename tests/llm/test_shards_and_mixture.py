@@ -1,6 +1,8 @@
+import random
 import zlib
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfprice.llm.mixing import mix_sources
@@ -55,6 +57,53 @@ def test_shortage_goes_to_siblings_first(spark):
     assert abs(german - 0.2 * total) <= len(taken)
 
 
+def _divide(node, budget, weights, path=()):
+    """Budgets by pouring: every child that isn't full gets more, by weight, until nothing is left."""
+    if not isinstance(node, dict):
+        return {path: budget}
+
+    def most(child, at):
+        if weights.get(at, 1) == 0:
+            return 0
+        return sum(most(c, (*at, n)) for n, c in child.items()) if isinstance(child, dict) else child
+
+    room = {name: most(child, (*path, name)) for name, child in node.items()}
+    given, left = dict.fromkeys(room, 0.0), min(budget, sum(room.values()))
+    while left > 1e-9:
+        hungry = {name: weights.get((*path, name), 1) for name in room if room[name] - given[name] > 1e-9}
+        step = min([left / sum(hungry.values()), *[(room[n] - given[n]) / w for n, w in hungry.items()]])
+        for name, weight in hungry.items():
+            given[name] += step * weight
+        left -= step * sum(hungry.values())
+    return {leaf: share for name, child in node.items() for leaf, share in
+            _divide(child, given[name], weights, (*path, name)).items()}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_budgets_equal_pouring_them_into_the_tree(spark, seed):
+    """Small random trees with excluded leaves and branches; every document has one word."""
+    draw = random.Random(seed)
+    tree = {a: {b: draw.randint(1, 60) for b in "xyz"} for a in "pqr"}
+    weights = {path: float(draw.choice([0, 1, 2, 5])) for path in
+               [("p",), ("p", "x"), ("q", "y"), ("q", "z"), ("r", "x")]}
+    rows = [(a, b, i) for a in tree for b in tree[a] for i in range(tree[a][b])]
+    docs = spark.createDataFrame([(n, "w", *row) for n, row in enumerate(rows)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    budget = round(0.6 * len(rows))
+    taken = {(r.language, r.source): r.taken for r in _mix(docs, weights, budget / len(rows)).groupBy(
+        "mix.language", "mix.source").agg(F.sum("mix.taken").alias("taken")).collect()}
+    for leaf, share in _divide(tree, budget, weights).items():
+        assert abs(taken.get(leaf, 0) - share) <= 1, leaf
+
+
+def test_a_budget_can_end_between_copies(spark):
+    docs = spark.createDataFrame([(1, " ".join("abcdefghij"), "en", "a", 19)] * 100, SCHEMA)
+    rows = _mix(docs, {}, 0.1).select("mix.taken").collect()
+    assert [r.taken for r in rows] == [10] * 10
+    rows = _mix(docs, {}, 1.205, 2).select("mix.epoch", "mix.taken").collect()
+    assert sorted(rows) == sorted([(0, 10)] * 100 + [(1, 10)] * 20 + [(1, 5)])
+
+
 def test_epochs_repeat_documents_whole(spark):
     docs = _documents(spark).filter("lang = 'de'")
     rows = _mix(docs, {}, 1.5, 2).select("doc_id", "mix.epoch", "mix.tokens", "mix.taken").collect()
