@@ -141,7 +141,7 @@ def explorer_facets(spark: SparkSession, folder: str, sources: Sequence[str] = (
 
 
 def rebuild_price_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Full rebuild: overwrite the fact table, partitioned by observation month."""
+    """Full rebuild: write the fact table anew, by observation month."""
     t = _t(spark, folder)
     path = new_output_root(spark, "price_facts") + "/fct_price_observation"
     FX.write_fact(_fact(t), path)
@@ -150,8 +150,8 @@ def rebuild_price_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_price_facts_from(spark: SparkSession, conformed: DataFrame, fact_path: str) -> DataFrame:
     """Load conformed rows after the fact's high-water mark into the fact at ``fact_path``."""
-    current = FX.load_increment(spark, conformed, fact_path, fact_path.rstrip("/") + "_replaced")
-    return FX.read_fact(spark, current).select(*W.FACT_COLUMNS)
+    FX.load_increment(spark, conformed, fact_path)
+    return FX.read_fact(spark, fact_path).select(*W.FACT_COLUMNS)
 
 
 def evolve_fact_schema_from(spark: SparkSession, delta: DataFrame, fact_path: str) -> DataFrame:

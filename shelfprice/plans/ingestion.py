@@ -7,8 +7,11 @@ batches is loaded by the earliest one, so batches behave as if run one after
 another in arrival order, while Spark evaluates all of them in one plan.
 
 Only per-batch counters and per-rule outcomes are small; everything else
-stays distributed.  The existing raw layer is never shuffled whole: the
-candidate hashes are semi-joined into it (the candidates are the small side
+stays distributed.  The existing raw layer is never shuffled whole, and a load
+of recent observations doesn't scan it whole either.  A hash covers the source
+and the date of its observation, so only stored rows of the same sources and
+months can match; file statistics and partitions exclude the others.  The
+candidate hashes are semi-joined into these (the candidates are the small side
 and can be broadcast by adaptive execution), and only the matches return.
 """
 
@@ -17,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import seconds_between, ts
@@ -32,6 +35,7 @@ SCHEMA_ERROR = "SourceSchemaError"
 ACQUISITION_ERROR = "AcquisitionError"
 GATE_ERROR = "QualityGateFailed"
 RESULT_TYPE = "decimal(24,4)"
+MONTH_RANGES = 50  # in a filter on stored rows
 
 RAW_COLUMNS = (
     "record_hash", "source_run_id", "pipeline_run_id", "source", "source_product_id", "product_name",
@@ -153,7 +157,8 @@ def extract_dataset(feed_rows: DataFrame) -> Extraction:
 class Checked:
     """Validated and gated batches, before anything is compared with stored rows.
 
-    ``candidates`` holds one row per content hash of every admitted batch.
+    ``candidates`` holds one row per content hash of every admitted batch, and
+    ``reach`` is the condition that all stored rows with such a hash meet.
     """
     batches: DataFrame
     sound: DataFrame
@@ -161,6 +166,7 @@ class Checked:
     hashed: DataFrame
     gated: DataFrame
     candidates: DataFrame
+    reach: Column
 
 
 def check(extraction: Extraction, as_of: str, max_reject_ratio: float = 0.2, min_rows: int = 1) -> Checked:
@@ -192,12 +198,32 @@ def check(extraction: Extraction, as_of: str, max_reject_ratio: float = 0.2, min
     gated = materialize(counts.withColumn("reject_ratio", ratio).withColumn(
         "admitted", (F.col("rows_extracted") >= min_rows) & (F.col("reject_ratio") <= F.lit(max_reject_ratio))))
     admitted = gated.filter("admitted").select("source_run_id", "batch_at")
-    return Checked(batches, sound, validated, hashed, gated, dedup.join(admitted, ["source_run_id"], "inner"))
+    return Checked(batches, sound, validated, hashed, gated, dedup.join(admitted, ["source_run_id"], "inner"),
+                   _reach(hashed))
 
 
-def unseen(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+def _reach(hashed: DataFrame) -> Column:
+    """Holds for rows of the same sources that were observed in the same months, or between months close together."""
+    month = F.year("observed_at") * 12 + F.month("observed_at") - 1
+    found = hashed.select("source", month.alias("month")).distinct().collect()  # a few for each source
+    months = sorted({row["month"] for row in found})
+    gaps = sorted(range(1, len(months)), key=lambda i: months[i - 1] - months[i])[:MONTH_RANGES - 1]
+    cuts = [0, *sorted(i for i in gaps if months[i] - months[i - 1] > 1), len(months)]
+
+    def start(number: int) -> Column:
+        return ts(f"{number // 12:04d}-{number % 12 + 1:02d}-01T00:00:00Z")
+
+    within = F.lit(False)
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        if low < high:
+            within |= (F.col("observed_at") >= start(months[low])) & (F.col("observed_at") < start(months[high - 1] + 1))
+    return within & F.col("source").isin(*{row["source"] for row in found})
+
+
+def unseen(checked: Checked, stored: DataFrame) -> DataFrame:
     """Candidates whose hash ``stored`` doesn't hold; only matching hashes of the large side are moved."""
-    known = stored.select("record_hash").join(candidates.select("record_hash").distinct(), ["record_hash"],
+    candidates = checked.candidates
+    known = stored.filter(checked.reach).select("record_hash").join(candidates.select("record_hash").distinct(), ["record_hash"],
                                               "left_semi")
     return candidates.join(known, ["record_hash"], "left_anti")
 
@@ -214,7 +240,7 @@ def load(checked: Checked, raw: DataFrame, as_of: str, max_reject_ratio: float =
          min_rows: int = 1) -> IngestResult:
     """Select the rows to append for every batch: the admitted hashes that ``raw`` doesn't hold."""
     zero = F.lit(0).cast("bigint")
-    fresh = unseen(checked.candidates, raw)
+    fresh = unseen(checked, raw)
     winners = materialize(fresh.groupBy("record_hash").agg(
         F.min_by(F.struct("source_run_id", "record_seq"), F.struct("batch_at", "source_run_id")).alias("w")
     ).select("record_hash", F.col("w.source_run_id").alias("source_run_id"),

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import ts
 
+HASH_COLUMNS = ("record_hash", "source", "observed_at")  # what tells whether an observation is stored
+
 
 def write_raw(rows: DataFrame, root: str) -> str:
     """Append new raw rows, partitioned by source and batch."""
@@ -42,10 +44,10 @@ def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def known_hashes(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """Record hashes of the raw table and of what earlier runs appended under ``root``."""
-    hashes = raw.select("record_hash")
+    """Record hashes, sources and times of the raw table and of what earlier runs appended under ``root``."""
+    hashes = raw.select(*HASH_COLUMNS)
     appended = stored_table(spark, f"{root}/raw_observations")
-    return hashes if appended is None else hashes.unionByName(appended.select("record_hash"))
+    return hashes if appended is None else hashes.unionByName(appended.select(*HASH_COLUMNS))
 
 
 def append_quality_results(outcomes: DataFrame, root: str, as_of: str | None = None) -> str:

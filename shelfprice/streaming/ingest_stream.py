@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import ingestion as I
-from ..plans.sinks import stored_table
+from ..plans.sinks import HASH_COLUMNS, stored_table
 
 BATCH = ("source", "source_run_id")
 
@@ -58,14 +58,14 @@ def _batch_writer(spark: SparkSession, base_raw: DataFrame, root: str, as_of: st
                                                     & (F.col("source") == source)).isEmpty():
                 continue
             checked = I.check(I.extract_source(source, arrived, arrived), as_of)
-            stored = base_raw.select("record_hash")
+            stored = base_raw.select(*HASH_COLUMNS)
             others = _current(spark, root, "raw_observations")
             if others is not None:
                 others = others.join(checked.batches.select("source_run_id"), ["source_run_id"], "left_anti")
-                stored = stored.unionByName(others.select("record_hash"))
+                stored = stored.unionByName(others.select(*HASH_COLUMNS))
             result = I.load(checked, stored, as_of)
             # All records that passed, also those that another batch carries: that one may yet change.
-            passed = I.unseen(checked.candidates, base_raw).select("source_run_id", "record_seq", "record_hash")
+            passed = I.unseen(checked, base_raw).select("source_run_id", "record_seq", "record_hash")
             times = checked.batches.select("source_run_id", "batch_at")
             _write(I.raw_rows(checked.hashed, passed, as_of).join(times, ["source_run_id"]),
                    f"{root}/raw_observations", kind, version, *BATCH)
