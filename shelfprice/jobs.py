@@ -21,6 +21,7 @@ from .operators import checks as C
 from .operators import contract as K
 from .operators import explorer as E
 from .operators import history as H
+from .operators import monitoring as M
 from .operators import normalize as N
 from .operators import reports as P
 from .operators import runs as R
@@ -643,6 +644,28 @@ def category_price_trend(spark: SparkSession, folder: str) -> DataFrame:
     return H.category_price_trend(_conformed(_t(spark, folder)))
 
 
+def time_in_stock(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return H.time_in_stock(_conformed(_t(spark, folder)), as_of)
+
+
+def convert_at_daily_rates_of(spark: SparkSession, folder: str, rates: DataFrame) -> DataFrame:
+    """Every price fact in USD at the rate of its day; ``rates`` are the delivered exchange rates."""
+    return H.convert_at_daily_rates(_fact(_t(spark, folder)), rates)
+
+
+def reconcile_loads(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return M.reconcile_loads(t.source_runs, t.raw_observations, t.rejected_records)
+
+
+def check_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return M.check_incidents(_t(spark, folder).quality_results)
+
+
+def degrading_sources(spark: SparkSession, folder: str, n: int = 7, factor: float = 2) -> DataFrame:
+    return M.degrading_sources(_t(spark, folder).source_runs, n, factor)
+
+
 def finish_runs(spark: SparkSession, folder: str, run_ids: Sequence[str] | None = None, as_of: str = AS_OF,
                 undeliverable: Sequence[str] = (), root: str | None = None) -> DataFrame:
     """Finish open runs (or ``run_ids``), alert failed ones, and show the state of all runs."""
