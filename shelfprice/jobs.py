@@ -41,6 +41,7 @@ from .sources import web_pages as WP
 from .sources.tables import Tables
 from .streaming import facts_stream as XF
 from .streaming import ingest_stream as XI
+from .streaming import price_drops as XD
 
 # The clock the jobs run at unless told otherwise.
 AS_OF = "2026-10-01T12:00:00Z"
@@ -171,6 +172,14 @@ def stream_price_facts(spark: SparkSession, folder: str) -> DataFrame:
     return XF.read_streamed_facts(spark, f"{root}/fct_price_observation")
 
 
+def stream_price_drops(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream the raw layer and return every price drop reported; with the same ``root`` it goes on where it stopped."""
+    t = _t(spark, folder)
+    root = root or new_output_root(spark, "price_drops")
+    XD.stream_price_drops(spark, t.folder, root, file_glob="raw_observations*.parquet").awaitTermination()
+    return XD.read_price_drops(spark, root)
+
+
 # ------------------------------------------------------------------ checks ----
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
