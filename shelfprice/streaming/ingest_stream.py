@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..plans import ingestion as I
 from ..plans.sinks import HASH_COLUMNS, stored_table
+from .files import stream_table
 
 BATCH = ("source", "source_run_id")
 
@@ -80,15 +81,11 @@ def stream_ingest(spark: SparkSession, input_dir: str, base_raw: DataFrame, root
                   max_files_per_trigger: int | None = None) -> list:
     """Run one query per input (saved pages, feed rows) until the input is drained.
 
-    Both inputs are files in ``input_dir`` told apart by their name patterns.
+    Both inputs are files, or folders of files, in ``input_dir`` told apart by their name patterns.
     """
     queries = []
     for glob, sources, kind in ((pages_glob, ("api", "web"), "pages"), (feed_glob, ("dataset",), "feed")):
-        schema = spark.read.option("pathGlobFilter", glob).parquet(input_dir).schema
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(input_dir)
+        stream = stream_table(spark, input_dir, glob, max_files_per_trigger)
         q = (stream.writeStream.foreachBatch(_batch_writer(spark, base_raw, root, as_of, sources, kind))
              .option("checkpointLocation", f"{checkpoint}/{kind}").trigger(availableNow=True).start())
         q.awaitTermination()

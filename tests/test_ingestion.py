@@ -43,6 +43,16 @@ def test_stream_equals_the_batch_jobs_however_batches_arrive(spark, small, tmp_p
         assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_stream_reads_tables_stored_as_folders(spark, small, tmp_path):
+    """The tables lie in folders with two files each, so the names of the files don't tell the table."""
+    t = jobs.Tables(spark, small)
+    for name in ("landed", "feed_rows", "raw_observations"):
+        t.get(name).repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    files, folders = [{tuple(r) for r in jobs.stream_ingest(spark, folder).select("record_hash", "source_run_id").collect()}
+                      for folder in (small, str(tmp_path))]
+    assert files and folders == files
+
+
 def test_a_page_saved_twice_is_read_once(spark, small):
     landed = spark.read.parquet(f"{small}/landed.parquet")
     again = landed.filter("source = 'api' and page_no = 2").withColumn("landed_id", F.col("landed_id") + 10 ** 9)
