@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import product_key
 from ..plans.sinks import stored_table
+from .files import stream_table
 
 DROPS_SCHEMA = """id long, product_key string, product_name string, observed_at timestamp, currency string,
     previous_price decimal(12,2), price decimal(12,2), drop_pct decimal(18,2)"""
@@ -26,10 +27,7 @@ def _write(rows: DataFrame, path: str, batch_id: int) -> None:
 def stream_price_drops(spark: SparkSession, raw_dir: str, root: str, file_glob: str = "*.parquet",
                        max_files_per_trigger: int | None = None):
     """Start the stream over the raw files in ``raw_dir``; drops and progress are kept under ``root``."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(raw_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = stream_table(spark, raw_dir, file_glob, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The smallest place is that of the current observation.
@@ -53,7 +51,7 @@ def stream_price_drops(spark: SparkSession, raw_dir: str, root: str, file_glob:
                             .cast("decimal(18,2)").alias("drop_pct")), f"{root}/price_drops", batch_id)
         _write(rows.groupBy("product_key").agg(F.min("seen").alias("seen")), f"{root}/current_prices", batch_id)
 
-    return (reader.parquet(raw_dir).writeStream.foreachBatch(write_batch)
+    return (stream.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
 
 

@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfprice import jobs
 from shelfprice.streaming.price_drops import read_price_drops, stream_price_drops
 
 
@@ -40,3 +41,10 @@ def test_drops_do_not_depend_on_files_or_restarts(spark, data_root, tmp_path):
             stream_price_drops(spark, f"{tmp_path}/raw", f"{tmp_path}/out").awaitTermination()
     got = [(r.id, r.previous_price, r.price, r.drop_pct) for r in read_price_drops(spark, f"{tmp_path}/out").collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_drops_of_a_table_stored_as_a_folder(spark, data_root, tmp_path):
+    folder = str(data_root / "odd")
+    spark.read.parquet(f"{folder}/raw_observations.parquet").repartition(3).write.parquet(f"{tmp_path}/raw_observations.parquet")
+    found = [sorted(jobs.stream_price_drops(spark, path).select("id", "price").collect()) for path in (folder, str(tmp_path))]
+    assert found[0] and found[0] == found[1]
