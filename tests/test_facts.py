@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from shelfprice import jobs
 from shelfprice.plans import facts as FX
 from shelfprice.plans.ingestion import _reach
 
@@ -66,3 +67,13 @@ def test_reach_holds_for_the_same_months_and_sources(spark):
     # A month in each of 70 years: more than the ranges of one filter, yet every one is within them.
     many = spark.createDataFrame([("api", at(6, 1, 1950 + i)) for i in range(70)], rows.schema)
     assert many.filter(_reach(many)).count() == 70
+
+
+def test_facts_are_streamed_from_a_table_stored_as_a_folder(spark, small, tmp_path):
+    t = jobs.Tables(spark, small)
+    for name in ("raw_observations", "category_mapping", "currency_rates"):
+        t.get(name).repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    streamed = jobs.stream_price_facts(spark, str(tmp_path))
+    wanted = jobs.rebuild_price_facts(spark, small)
+    assert streamed.count() == wanted.count() > 0
+    assert streamed.exceptAll(wanted).isEmpty()
