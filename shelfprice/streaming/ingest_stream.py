@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import ingestion as I
-from ..plans.sinks import HASH_COLUMNS, stored_table
+from ..plans.sinks import HASH_COLUMNS, by_batch, stored_table
 from .files import stream_table
 
 BATCH = ("source", "source_run_id")
 
 
 def _write(df: DataFrame, path: str, kind: str, version: int, *partitions: str) -> None:
-    (df.withColumns({"kind": F.lit(kind), "version": F.lit(version)}).write.mode("overwrite")
+    rows = by_batch(df) if partitions else df
+    (rows.withColumns({"kind": F.lit(kind), "version": F.lit(version)}).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("kind", "version", *partitions).parquet(path))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfprice import jobs
 from shelfprice.functions.columns import whole_milliseconds_between
-from shelfprice.plans import attempts
+from shelfprice.plans import attempts, sinks
 from shelfprice.session import new_output_root
 from shelfprice.sources.api_pages import select_api_pages
 from shelfprice.sources.feed import read_dataset_csv
@@ -138,6 +138,15 @@ def test_rejects_are_stored_as_split(spark, small):
     assert stored.filter("pipeline_run_id is null").count() == 0
 
 
+def test_each_batch_is_written_to_one_file(spark, tmp_path):
+    rows = spark.range(4000, numPartitions=8).select(
+        "id", F.lit("api").alias("source"), (F.col("id") % 50).cast("string").alias("source_run_id"))
+    for write in (sinks.write_raw, sinks.write_rejects):
+        path = write(rows, str(tmp_path))
+        assert spark.read.parquet(path).count() == 4000
+        assert len(spark.read.parquet(path).inputFiles()) == 50
+
+
 def test_publishing_again_replaces_tables(spark, small):
     root = new_output_root(spark, "marts")
     first = sorted(jobs.publish_marts(spark, small, root=root).collect())
