@@ -10,10 +10,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfprice import jobs
 from shelfprice.operators import warehouse as W
 from shelfprice.operators import warehouse_sql as Q
+from shelfprice.plans import warehouse_build as B
 from shelfprice.plans.refresh import refresh_marts, write_marts
 
 from .sqlcheck import assert_same_rows
@@ -127,3 +129,20 @@ def test_refresh_lists_what_a_load_changed(spark, observations, catalog, tmp_pat
         ("product_latest", "p1", "changed"), ("product_latest", "p2", "added")]
     unchanged = refresh_marts(stored, earlier, catalog, f"{tmp_path}/same")
     assert unchanged.count() == 0
+
+
+def test_a_build_computes_its_checks_once(spark, tmp_path, monkeypatch):
+    """Every table fails a check, so that the build has nothing else to do."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(name):
+        computed.add(1)
+        return name
+
+    rows = [(f"check {name}", name, "critical", "fail") for name, needed in B.LINEAGE.items() if not needed]
+    outcomes = spark.createDataFrame(rows, "check_name string, table_name string, severity string, status string")
+    outcomes = outcomes.withColumn("check_name", F.udf(count, "string")("check_name"))
+    monkeypatch.setattr(B.S, "run_check_suite", lambda *_: outcomes)
+    built = B.build_warehouse(spark, {}, str(tmp_path), "2026-10-01T12:00:00Z")
+    assert {r.status for r in built.collect()} == {"skipped"}
+    assert computed.value == len(rows) == spark.read.parquet(f"{tmp_path}/quality_results").count()
