@@ -151,3 +151,13 @@ def test_publishing_again_replaces_tables(spark, small):
     root = new_output_root(spark, "marts")
     first = sorted(jobs.publish_marts(spark, small, root=root).collect())
     assert len(first) == 12 and sorted(jobs.publish_marts(spark, small, root=root).collect()) == first
+
+
+def test_small_rejects_of_many_batches_are_written_by_several_tasks(spark, tmp_path):
+    """Made-up rejects: little data, but a file for each of 200 batches."""
+    rejects = spark.range(2_000).select(F.lit("api").alias("source"), F.concat(F.lit("b"), F.col("id") % 200).alias("source_run_id"),
+                                        F.sha2(F.col("id").cast("string"), 512).alias("raw_payload"))
+    path = sinks.write_rejects(rejects, str(tmp_path))
+    files = [file.name for file in tmp_path.rglob("*.parquet")]
+    assert len(files) == 200 and len({name.split("-")[1] for name in files}) > 1
+    assert spark.read.parquet(path).select("raw_payload").distinct().count() == 2_000
