@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfprice import jobs
 from shelfprice.functions.columns import whole_milliseconds_between
+from shelfprice.operators.contract import validate_observations
+from shelfprice.operators.normalize import normalize_dataset
 from shelfprice.plans import attempts, sinks
 from shelfprice.session import new_output_root
 from shelfprice.sources.api_pages import select_api_pages
-from shelfprice.sources.feed import read_dataset_csv
+from shelfprice.sources.feed import feed_records, read_dataset_csv
 from shelfprice.streaming.ingest_stream import stream_ingest, streamed_raw
 
 
@@ -161,3 +163,16 @@ def test_small_rejects_of_many_batches_are_written_by_several_tasks(spark, tmp_p
     files = [file.name for file in tmp_path.rglob("*.parquet")]
     assert len(files) == 200 and len({name.split("-")[1] for name in files}) > 1
     assert spark.read.parquet(path).select("raw_payload").distinct().count() == 2_000
+
+
+def test_fields_are_converted_once(spark, small):
+    """The plan strips each text field for the record, for the contract, and no more often for every use of it."""
+    records = feed_records(spark.read.parquet(f"{small}/feed_rows.parquet"))
+    checked = validate_observations(normalize_dataset(records), jobs.AS_OF)
+    shown = "spark.sql.debug.maxToStringFields"
+    spark.conf.set(shown, "1000")
+    try:
+        plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset(shown)
+    assert 0 < plan.count("regexp_replace(") < 40
