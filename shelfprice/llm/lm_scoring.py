@@ -6,7 +6,9 @@ all others share a class with words that end alike, and within it a word counts
 how often the corpus has it, plus one.  So the softmax stays small while the
 vocabulary grows with the corpus, and a word that was never seen has a chance too.
 
-The word counts cover all training documents.  Counts of the most frequent words
+The network learns from all training documents: a small sample gives it a start,
+from which every task trains on its share of them, and the results are averaged.
+The word counts cover all training documents too.  Counts of the most frequent words
 travel with the tasks; every rarer word of a document is joined with the table of
 counts.  Frequent words never enter that join, so it has no hot keys.
 """
@@ -23,11 +25,13 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .labelled import hashed_sample
-from .recurrent import ClassNetwork, train_network
+from .recurrent import STEPS, ClassNetwork, start_network, train_further
 from .storage import Scratch
 from .text import Chunk, chunks
 
-SAMPLE_DOCUMENTS = 2_000
+SAMPLE_DOCUMENTS = 2_000  # for the network's start
+SHARE = 4_000_000  # words that one task trains on
+STREAMS = 512
 TOP_WORDS = 47  # with the end of a document and the endings: 128 classes
 ENDINGS = 80
 KEPT_WORDS = 65_536
@@ -101,8 +105,39 @@ class LanguageModel:
             ["n_tokens", "n_known", "base", "score", "rare"])
 
 
+def _train_on_all(train_texts: DataFrame, model: LanguageModel, tokens: int) -> ClassNetwork:
+    """The mean of the networks that tasks train, from ``model``'s on, each on its share of the documents.
+
+    A document's share follows from its key and words, so the result doesn't depend on how the table is stored.
+    """
+    start, looked_up = model.network, train_texts.sparkSession.sparkContext.broadcast(model)
+
+    def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            streams = []
+            for chunk in chunks(batch.column(1)):
+                words, ending, bounds = _words(chunk)
+                kind = looked_up.value.look_up(words, ending)[0].astype(np.uint8)
+                streams += [kind[a:b].tobytes() + b"\0" for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            yield pa.record_batch([batch.column(0), pa.array(streams, pa.binary())], ["key", "classes"])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text = np.frombuffer(b"".join(x for batch in batches for x in batch.column(1).to_pylist()), np.uint8)
+        if len(text):
+            streams = int(min(STREAMS, max(1, len(text) // (8 * STEPS))))
+            network = train_further(start, text, -(-len(text) // (streams * STEPS)), streams, 0.003)
+            yield pa.record_batch([pa.array([len(text)]), pa.array([network.flat().astype(float)])], ["n", "weights"])
+
+    key_type = train_texts.schema["key"].dataType.simpleString()
+    shares = (train_texts.select("key", "text").mapInArrow(classes, f"key {key_type}, classes binary")
+              .repartition(-(-tokens // SHARE), "key", "classes").sortWithinPartitions("key", "classes"))
+    weights = (shares.mapInArrow(learn, "n long, weights array<double>").select("n", F.posexplode("weights"))
+               .groupBy("pos").agg((F.sum(F.col("n") * F.col("col")) / F.sum("n")).alias("mean")).orderBy("pos").toArrow())
+    return start.with_weights(weights["mean"].to_numpy()) if len(weights) else start
+
+
 def learn_language_model(train: DataFrame, counts: DataFrame, seed: int = 0) -> LanguageModel:
-    """Fit the network on a sample of ``train`` (``key`` and ``text``) and take the frequent words from ``counts``."""
+    """Fit the network to all of ``train`` (``key`` and ``text``) and take the frequent words from ``counts``."""
     documents = train.count()
     top = counts.orderBy(F.desc("n"), "word").limit(KEPT_WORDS).toArrow()
     words, n, kind = top["word"].to_numpy(), top["n"].to_numpy(), top["ending"].to_numpy().copy()
@@ -119,7 +154,8 @@ def learn_language_model(train: DataFrame, counts: DataFrame, seed: int = 0) ->
     for chunk in chunks(sample["text"]):
         found, ending, bounds = _words(chunk)
         streams.append(np.insert(model.look_up(found, ending)[0].astype(np.uint8), bounds[1:], 0))
-    model.network = train_network(np.concatenate(streams), len(totals), seed=seed)
+    model.network = start_network(np.concatenate(streams), len(totals), seed=seed)
+    model.network = _train_on_all(train, model, int(totals.sum()) + documents)
     return model
 
 

@@ -73,9 +73,22 @@ class ClassNetwork:
         return result
 
 
-def train_network(classes: np.ndarray, kinds: int, updates: int = 800, streams: int = 64,
-                  seed: int = 0) -> ClassNetwork:
-    """Truncated backpropagation through time over documents laid end to end, each closed by class 0.
+    def values(self) -> list[np.ndarray]:
+        return [self.inputs, self.recurrent, self.output, self.bias]
+
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([x.ravel() for x in self.values()])
+
+    def with_weights(self, flat: np.ndarray) -> ClassNetwork:
+        """A network of the same shape with the weights of ``flat``."""
+        ends = np.cumsum([x.size for x in self.values()])
+        parts = np.split(flat.astype(np.float32), ends[:-1])
+        return ClassNetwork(*[part.reshape(x.shape) for part, x in zip(parts, self.values(), strict=True)])
+
+
+def start_network(classes: np.ndarray, kinds: int, updates: int = 800, streams: int = 64, seed: int = 0) -> ClassNetwork:
+    """A new network trained on ``classes``: documents laid end to end, each closed by class 0.
 
     Short texts are read ``PASSES`` times at most, so the network doesn't learn them by heart.
     """
@@ -87,16 +100,21 @@ def train_network(classes: np.ndarray, kinds: int, updates: int = 800, streams:
 
     net = ClassNetwork(start(kinds, 3 * HIDDEN), start(HIDDEN, 3 * HIDDEN), start(HIDDEN, kinds),
                        np.log(counts / counts.sum()).astype(np.float32))
+    return train_further(net, classes, min(updates, 1 + PASSES * (len(classes) // streams) // STEPS), streams, 0.01)
+
+
+def train_further(start: ClassNetwork, classes: np.ndarray, updates: int, streams: int, rate: float) -> ClassNetwork:
+    """Truncated backpropagation through time from ``start`` on, in ``streams`` places of the text at once."""
+    net = start.with_weights(start.flat())
     length = len(classes) // streams
     if length < 2:
         return net
-    updates = min(updates, 1 + PASSES * length // STEPS)
-    text = classes[:length * streams].reshape(streams, length).T.astype(np.int64)
-    values = [net.inputs, net.recurrent, net.output, net.bias]
+    text = classes[:length * streams].reshape(streams, length).T
+    values = net.values()
     moments = [(np.zeros_like(x), np.zeros_like(x)) for x in values]
     state, low = np.zeros((streams, HIDDEN), np.float32), 0
     for update in range(1, updates + 1):
-        target = text[low:low + STEPS]
+        target = text[low:low + STEPS].astype(np.int64)
         passed = []
         for now in target:
             after, *gates = net.step(now, state)
@@ -105,28 +123,34 @@ def train_network(classes: np.ndarray, kinds: int, updates: int = 800, streams:
             state = after * going
         before = np.concatenate([x[0] for x in passed])
         wanted = np.concatenate(target)
-        error = np.exp(_log_softmax(before @ net.output + net.bias))
+        error = before @ net.output + net.bias
+        error -= error.max(1)[:, None]
+        np.exp(error, out=error)
+        error /= error.sum(1)[:, None]
         error[np.arange(len(error)), wanted] -= 1
         error /= len(error)
         slopes = [np.zeros_like(net.inputs), np.zeros_like(net.recurrent), before.T @ error, error.sum(0)]
         from_output = (error @ net.output.T).reshape(len(target), streams, HIDDEN)
-        back = np.zeros((streams, HIDDEN), np.float32)
+        back, by_input = np.zeros((streams, HIDDEN), np.float32), [None] * len(target)
         for i in range(len(target) - 1, -1, -1):
             old, keep, reset, new, carried, now, going = passed[i]
             back = back * going
             fresh = back * (1 - keep) * (1 - new * new)
             gates = np.concatenate([back * (old - new) * keep * (1 - keep),
                                     fresh * carried * reset * (1 - reset)], axis=1)
-            np.add.at(slopes[0], now, np.concatenate([gates, fresh], axis=1))
+            by_input[i] = np.concatenate([gates, fresh], axis=1)
             through = np.concatenate([gates, fresh * reset], axis=1)
             slopes[1] += old.T @ through
             back = back * keep + through @ net.recurrent.T + from_output[i]
+        order = np.argsort(wanted.astype(np.uint8), kind="stable")
+        found, first = np.unique(wanted[order], return_index=True)
+        slopes[0][found] = np.add.reduceat(np.concatenate(by_input)[order], first)
         size = np.sqrt(sum(float((s * s).sum()) for s in slopes))
         for value, slope, (first, second) in zip(values, slopes, moments, strict=True):
             slope = slope * min(1.0, 1.0 / (size + 1e-9))
             first += 0.1 * (slope - first)
             second += 0.001 * (slope * slope - second)
-            value -= 0.01 * (1 - update / (updates + 1)) * (first / (1 - 0.9**update)) / (
+            value -= rate * (1 - update / (updates + 1)) * (first / (1 - 0.9**update)) / (
                 np.sqrt(second / (1 - 0.999**update)) + 1e-8)
         low += STEPS
         if low >= length:
