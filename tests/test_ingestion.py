@@ -12,6 +12,7 @@ from shelfprice.functions.columns import whole_milliseconds_between
 from shelfprice.operators.contract import validate_observations
 from shelfprice.operators.normalize import normalize_dataset
 from shelfprice.plans import attempts, sinks
+from shelfprice.plans.ingestion import extract_api
 from shelfprice.session import new_output_root
 from shelfprice.sources.api_pages import select_api_pages
 from shelfprice.sources.feed import feed_records, read_dataset_csv
@@ -176,3 +177,11 @@ def test_fields_are_converted_once(spark, small):
     finally:
         spark.conf.unset(shown)
     assert 0 < plan.count("regexp_replace(") < 40
+
+
+def test_api_pages_are_parsed_once(spark, small):
+    """Errors and records both come from the stored selection of pages, so neither parses the bodies again."""
+    found = extract_api(spark.read.parquet(f"{small}/landed.parquet"))
+    for frame in (found.batches, found.candidates):
+        assert "parse_json" not in frame._jdf.queryExecution().analyzed().toString().lower()
+    assert found.candidates.count() > 0

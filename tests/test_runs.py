@@ -10,6 +10,7 @@ import pytest
 
 from shelfprice import jobs
 from shelfprice.operators.runs import current_runs
+from shelfprice.plans import sinks
 from shelfprice.session import new_output_root
 
 EVENT_SCHEMA = ("event_id long, run_id string, action string, pipeline string, trigger string, "
@@ -106,9 +107,15 @@ def test_fold_equals_replay_on_edge_cases(spark):
     assert got == want
 
 
-def test_operations_marts_show_the_runs_of_the_day(spark, small):
+def test_operations_marts_show_the_runs_of_the_day(spark, small, monkeypatch):
     root = new_output_root(spark, "day")
+    listed, committed_raw = [], sinks.committed_raw
+    monkeypatch.setattr(sinks, "committed_raw", lambda *args: listed.append(args) or committed_raw(*args))
     health = {r.run_id: r for r in jobs.refresh_operations_marts(spark, small, root=root).collect()}
+    assert len(listed) == 1  # a file for each batch: listing them takes long
+    added = spark.read.parquet(f"{root}/raw_observations").count() + spark.read.parquet(f"{small}/raw_observations.parquet").count()
+    metrics = spark.read.parquet(f"{root}/operations/source_metrics")
+    assert metrics.agg({"observation_count": "sum"}).first()[0] == added
     before = {r.run_id: r for r in jobs.run_health(spark, small).collect()}
     day = {r.run_id: r for r in spark.read.parquet(f"{root}/run_events").filter("action = 'finish'").collect()}
     assert day and set(health) == set(before) | set(day)
